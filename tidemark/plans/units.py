@@ -272,13 +272,12 @@ def metric_digest(spark: SparkSession, base: str) -> DataFrame:
     return report.metric_digest(fc, scored, SERIES)
 
 
-def analysis_bundle(spark: SparkSession, base: str, horizon: int = HORIZON) -> DataFrame:
-    """Per unit: the summary document, forecasts by metric and anomaly lists by metric.
+def analysis_bundle_of(cur: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Per unit of current figures: the summary document, forecasts and anomaly lists by metric.
 
     The anomaly entries carry date, value, z-score and votes (no residual), as a narrator is
     given them. Everything else is what the separate jobs compute.
     """
-    cur = unit_current(spark, base)
     long = unit_series(cur)
     prof = profile.dataset_profile(cur, KEYS, unit_metrics(cur))
     summ = profile.summary_document(prof, profile.metric_summary(long, SERIES), KEYS)
@@ -298,6 +297,11 @@ def analysis_bundle(spark: SparkSession, base: str, horizon: int = HORIZON) -> D
     )
 
 
+def analysis_bundle(spark: SparkSession, base: str) -> DataFrame:
+    """The analysis bundle of every unit over its current figures."""
+    return analysis_bundle_of(unit_current(spark, base))
+
+
 def deterministic_run_table(spark: SparkSession, base: str, horizon: int = HORIZON) -> dict:
     """The unnarrated run's outputs: per-series results, dated forecasts, anomalies, digests."""
     long = _long(spark, base)
