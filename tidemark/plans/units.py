@@ -354,3 +354,286 @@ def inject_level_shift(
 def injection_labels(spark: SparkSession, base: str) -> DataFrame:
     idx = series.series_index(unit_current(spark, base), KEYS)
     return inject.injection_labels(idx, KEYS)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ------------------------
+# Each constant states what the job of the same name returns; the tests compare the two.
+
+CURRENT_FIGURES_SQL = """
+cur AS (
+  SELECT * FROM unit_kpis
+  QUALIFY row_number() OVER (PARTITION BY unit_id, date ORDER BY loaded_at DESC) = 1
+)"""
+
+UNIT_SERIES_SQL = (
+    "WITH"
+    + CURRENT_FIGURES_SQL
+    + """,
+long AS (
+  SELECT unit_id, date, 'revenue' AS metric,
+         CASE WHEN isnan(revenue) THEN NULL ELSE revenue END AS value FROM cur
+  UNION ALL SELECT unit_id, date, 'units_sold', CAST(units_sold AS DOUBLE) FROM cur
+  UNION ALL SELECT unit_id, date, 'active_customers', CAST(active_customers AS DOUBLE) FROM cur
+  UNION ALL SELECT unit_id, date, 'churn_rate',
+         CASE WHEN isnan(churn_rate) THEN NULL ELSE churn_rate END FROM cur
+  UNION ALL SELECT unit_id, date, 'promo_day', CAST(promo_day AS DOUBLE) FROM cur
+),
+pos AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY unit_id, metric ORDER BY date) - 1 AS INTEGER) AS t,
+         count(*) OVER (PARTITION BY unit_id, metric) AS n
+  FROM long
+)"""
+)
+
+DETECTOR_SQL = (
+    UNIT_SERIES_SQL
+    + """,
+rm AS (
+  SELECT *, CASE WHEN count(value) OVER w >= 4 THEN median(value) OVER w END AS rolling_median
+  FROM pos
+  WINDOW w AS (PARTITION BY unit_id, metric ORDER BY t ROWS BETWEEN 7 PRECEDING AND 6 FOLLOWING)
+),
+bl AS (
+  SELECT *, coalesce(rolling_median,
+      last_value(rolling_median IGNORE NULLS) OVER (PARTITION BY unit_id, metric ORDER BY t DESC
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+      last_value(rolling_median IGNORE NULLS) OVER (PARTITION BY unit_id, metric ORDER BY t
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS baseline
+  FROM rm
+),
+res AS (SELECT *, value - baseline AS residual FROM bl),
+rs AS (
+  SELECT *, CASE WHEN count(residual) OVER w >= 4 THEN stddev_samp(residual) OVER w END AS raw_std
+  FROM res
+  WINDOW w AS (PARTITION BY unit_id, metric ORDER BY t ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+),
+sd AS (
+  SELECT *, coalesce(raw_std,
+      last_value(raw_std IGNORE NULLS) OVER (PARTITION BY unit_id, metric ORDER BY t DESC
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+      last_value(raw_std IGNORE NULLS) OVER (PARTITION BY unit_id, metric ORDER BY t
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS rolling_std,
+      stddev_samp(residual) OVER (PARTITION BY unit_id, metric) AS overall
+  FROM rs
+),
+sc AS (
+  SELECT *, CASE WHEN rolling_std = 0 THEN (CASE WHEN overall = 0 THEN 1.0 ELSE overall END)
+                 ELSE rolling_std END AS scale
+  FROM sd
+),
+zs AS (
+  SELECT *, residual / scale AS z, coalesce(abs(residual / scale) > 3.0, false) AS flag_z FROM sc
+),
+fences AS (
+  SELECT unit_id, metric,
+         quantile_cont(residual, 0.25) AS q1, quantile_cont(residual, 0.75) AS q3
+  FROM res GROUP BY unit_id, metric
+)"""
+)
+
+PRESENT_SQL = (
+    UNIT_SERIES_SQL
+    + """,
+pts AS (
+  SELECT unit_id, metric, date, value,
+         max(date) OVER (PARTITION BY unit_id, metric) AS series_last
+  FROM pos
+),
+present AS (
+  SELECT *, row_number() OVER (PARTITION BY unit_id, metric ORDER BY date) - 1 AS p,
+         count(*) OVER (PARTITION BY unit_id, metric) AS np
+  FROM pts WHERE value IS NOT NULL
+),
+fit AS (
+  SELECT unit_id, metric, count(*) AS n,
+         coalesce(regr_slope(value, p), 0.0) AS slope,
+         coalesce(regr_intercept(value, p), avg(value)) AS intercept,
+         max(series_last) AS last_date,
+         avg(CASE WHEN p >= np - 7 THEN value END) AS recent_avg
+  FROM present GROUP BY unit_id, metric
+),
+fit_sigma AS (
+  SELECT f.*, sqrt(avg(power(x.value - (f.intercept + f.slope * x.p), 2)) -
+                   power(avg(x.value - (f.intercept + f.slope * x.p)), 2)) AS sigma
+  FROM fit f JOIN present x USING (unit_id, metric)
+  GROUP BY ALL
+)"""
+)
+
+TO_SERIES_SQL = UNIT_SERIES_SQL + "\nSELECT unit_id, date, metric, value FROM pos"
+
+SELECT_METRIC_SQL = (
+    "WITH"
+    + CURRENT_FIGURES_SQL
+    + "\nSELECT unit_id, date, CASE WHEN isnan(churn_rate) THEN NULL ELSE churn_rate END AS value FROM cur"
+)
+
+SERIES_INDEX_SQL = (
+    "WITH"
+    + CURRENT_FIGURES_SQL
+    + "\nSELECT unit_id, date, CAST(row_number() OVER (PARTITION BY unit_id ORDER BY date) - 1 AS INTEGER) AS t FROM cur"
+)
+
+DATASET_PROFILE_SQL = (
+    "WITH"
+    + CURRENT_FIGURES_SQL
+    + """
+SELECT unit_id, count(*) AS row_count, strftime(min(date), '%Y-%m-%d') AS start_date,
+       strftime(max(date), '%Y-%m-%d') AS end_date,
+       ['revenue', 'units_sold', 'active_customers', 'churn_rate', 'promo_day'] AS numeric_columns
+FROM cur GROUP BY unit_id"""
+)
+
+METRIC_STATS_SQL = (
+    UNIT_SERIES_SQL
+    + """
+SELECT unit_id, metric, avg(value) AS mean, stddev_samp(value) AS std,
+       min(value) AS min, max(value) AS max
+FROM pos GROUP BY unit_id, metric"""
+)
+
+LAST_VALUE_SQL = (
+    UNIT_SERIES_SQL
+    + """
+SELECT unit_id, metric, date AS last_date, value AS last_value FROM pos WHERE t = n - 1"""
+)
+
+PERIOD_CHANGE_SQL = (
+    UNIT_SERIES_SQL
+    + """,
+pc AS (
+  SELECT unit_id, metric,
+         max(CASE WHEN t = (CASE WHEN n >= 8 THEN n - 8 ELSE 0 END) THEN value END) AS base,
+         max(CASE WHEN t = n - 1 THEN value END) AS last
+  FROM pos GROUP BY unit_id, metric
+)
+SELECT unit_id, metric, base, last,
+       CASE WHEN base IS NULL OR last IS NULL THEN NULL WHEN base = 0 THEN 0.0
+            ELSE (last - base) / base * 100 END AS pct_change_7d
+FROM pc"""
+)
+
+METRIC_SUMMARY_SQL = (
+    UNIT_SERIES_SQL
+    + """,
+agg AS (
+  SELECT unit_id, metric, avg(value) AS mean, stddev_samp(value) AS std,
+         min(value) AS min, max(value) AS max,
+         max(CASE WHEN t = (CASE WHEN n >= 8 THEN n - 8 ELSE 0 END) THEN value END) AS base,
+         max(CASE WHEN t = n - 1 THEN value END) AS last
+  FROM pos GROUP BY unit_id, metric
+),
+fig AS (
+  SELECT unit_id, metric, mean, std, min, max, last AS last_value,
+         CASE WHEN base IS NULL OR last IS NULL THEN NULL WHEN base = 0 THEN 0.0
+              ELSE (last - base) / base * 100 END AS pct_change_7d
+  FROM agg
+)
+SELECT unit_id, metric,
+       printf('%.2f', mean)::DOUBLE + 0.0 AS mean, printf('%.2f', std)::DOUBLE + 0.0 AS std,
+       printf('%.2f', min)::DOUBLE + 0.0 AS min, printf('%.2f', max)::DOUBLE + 0.0 AS max,
+       printf('%.2f', last_value)::DOUBLE + 0.0 AS last_value,
+       printf('%.2f', pct_change_7d)::DOUBLE + 0.0 AS pct_change_7d
+FROM fig"""
+)
+
+RECENT_AVERAGE_SQL = (
+    PRESENT_SQL
+    + """
+SELECT unit_id, metric, CAST(count(CASE WHEN p >= np - 7 THEN 1 END) AS INTEGER) AS points,
+       avg(CASE WHEN p >= np - 7 THEN value END) AS recent_avg
+FROM present GROUP BY unit_id, metric"""
+)
+
+ROLLING_MEDIAN_SQL = DETECTOR_SQL + "\nSELECT unit_id, metric, date, rolling_median FROM rm"
+FILL_MISSING_SQL = DETECTOR_SQL + "\nSELECT unit_id, metric, date, baseline FROM bl"
+DETREND_SQL = DETECTOR_SQL + "\nSELECT unit_id, metric, date, value, residual FROM res"
+ROLLING_STD_SQL = DETECTOR_SQL + "\nSELECT unit_id, metric, date, rolling_std FROM sd"
+SAFE_SCALE_SQL = DETECTOR_SQL + "\nSELECT unit_id, metric, date, scale FROM sc"
+ZSCORE_FLAGS_SQL = DETECTOR_SQL + "\nSELECT unit_id, metric, date, z, flag_z FROM zs"
+IQR_FENCES_SQL = (
+    DETECTOR_SQL
+    + """
+SELECT unit_id, metric, q1, q3, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
+FROM fences"""
+)
+IQR_FLAGS_SQL = (
+    DETECTOR_SQL
+    + """
+SELECT r.unit_id, r.metric, r.date, r.residual,
+       coalesce(r.residual < f.q1 - 1.5 * (f.q3 - f.q1) OR r.residual > f.q3 + 1.5 * (f.q3 - f.q1), false)
+         AS flag_iqr
+FROM res r JOIN fences f USING (unit_id, metric)"""
+)
+
+LINEAR_TREND_FIT_SQL = (
+    PRESENT_SQL + "\nSELECT unit_id, metric, n, slope, intercept, sigma FROM fit_sigma"
+)
+
+LINEAR_FORECAST_SQL = (
+    PRESENT_SQL
+    + """
+SELECT unit_id, metric, CAST(k AS INTEGER) AS step, CAST(last_date + CAST(k AS INTEGER) AS DATE) AS date,
+       intercept + slope * (n - 1 + k) AS forecast,
+       intercept + slope * (n - 1 + k) - 1.96 * sigma AS lower_95,
+       intercept + slope * (n - 1 + k) + 1.96 * sigma AS upper_95
+FROM fit_sigma, range(1, 15) AS r(k)"""
+)
+
+FORECAST_CHANGE_SQL = (
+    PRESENT_SQL
+    + """,
+chg AS (
+  SELECT unit_id, metric, recent_avg,
+         intercept + slope * (n - 1 + 7.5) AS forecast_avg
+  FROM fit_sigma
+)
+SELECT unit_id, metric, recent_avg, forecast_avg,
+       CASE WHEN recent_avg = 0 THEN 0.0 ELSE (forecast_avg - recent_avg) / recent_avg * 100 END
+         AS pct_change,
+       CASE WHEN recent_avg = 0 THEN 'flat'
+            WHEN (forecast_avg - recent_avg) / recent_avg * 100 > 1 THEN 'up'
+            WHEN (forecast_avg - recent_avg) / recent_avg * 100 < -1 THEN 'down' ELSE 'flat' END
+         AS trend_direction
+FROM chg"""
+)
+
+INJECT_SPIKE_SQL = (
+    UNIT_SERIES_SQL
+    + """
+SELECT unit_id, metric, date,
+       CASE WHEN metric = 'revenue' AND t = least(100, n - 1) THEN value * 2.4 ELSE value END AS value
+FROM pos"""
+)
+
+INJECT_LEVEL_SHIFT_SQL = (
+    UNIT_SERIES_SQL
+    + """,
+b AS (SELECT *, least(260, greatest(0, n - 6)) AS s FROM pos)
+SELECT unit_id, metric, date,
+       CASE WHEN metric = 'churn_rate' AND t BETWEEN s AND least(s + 4, n - 1) THEN value + 0.02
+            ELSE value END AS value
+FROM b"""
+)
+
+INJECTION_LABELS_SQL = (
+    "WITH"
+    + CURRENT_FIGURES_SQL
+    + """,
+idx AS (
+  SELECT unit_id, date, row_number() OVER (PARTITION BY unit_id ORDER BY date) - 1 AS t,
+         count(*) OVER (PARTITION BY unit_id) AS n
+  FROM cur
+),
+spec AS (
+  SELECT * FROM (VALUES ('revenue', 100, 'spike'), ('units_sold', 150, 'spike'),
+                        ('revenue', 210, 'drop'), ('active_customers', 320, 'drop'))
+         AS s(metric, p, kind)
+)
+SELECT i.unit_id, i.date, s.metric, s.kind FROM idx i JOIN spec s ON i.t = least(s.p, i.n - 1)
+UNION ALL
+SELECT unit_id, date, 'churn_rate',
+       'level_shift x' || CAST(least(least(260, greatest(0, n - 6)) + 4, n - 1)
+                               - least(260, greatest(0, n - 6)) + 1 AS VARCHAR) || 'd'
+FROM idx WHERE t = least(260, greatest(0, n - 6))"""
+)
