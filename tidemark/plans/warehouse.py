@@ -100,3 +100,88 @@ def user_activity_forecast(spark: SparkSession, base: str) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("double").alias("value"))
     )
     return forecast.seasonal_forecast(daily, ["user_id"]).drop("last_date")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ------------------------
+
+PRIORITY_REVENUE_FORECAST_SQL = """
+WITH daily AS (
+  SELECT o_orderpriority, CAST(o_orderdate AS DATE) AS date,
+         CAST(sum(CAST(o_totalprice AS DECIMAL(20, 2))) AS DOUBLE) AS value
+  FROM orders WHERE o_orderdate IS NOT NULL GROUP BY 1, 2
+),
+pts AS (
+  SELECT *, max(date) OVER (PARTITION BY o_orderpriority) AS last_date FROM daily
+),
+present AS (
+  SELECT *, row_number() OVER (PARTITION BY o_orderpriority ORDER BY date) - 1 AS p,
+         count(*) OVER (PARTITION BY o_orderpriority) AS np
+  FROM pts WHERE value IS NOT NULL
+),
+fit AS (
+  SELECT o_orderpriority, count(*) AS n, coalesce(regr_slope(value, p), 0.0) AS slope,
+         coalesce(regr_intercept(value, p), avg(value)) AS intercept, max(last_date) AS last_date,
+         avg(CASE WHEN p >= np - 7 THEN value END) AS recent_avg
+  FROM present GROUP BY 1
+),
+sig AS (
+  SELECT f.*, sqrt(avg(power(x.value - (f.intercept + f.slope * x.p), 2))
+                   - power(avg(x.value - (f.intercept + f.slope * x.p)), 2)) AS sigma
+  FROM fit f JOIN present x ON f.o_orderpriority IS NOT DISTINCT FROM x.o_orderpriority
+  GROUP BY ALL
+),
+steps AS (
+  SELECT o_orderpriority, CAST(k AS INTEGER) AS step, CAST(last_date + CAST(k AS INTEGER) AS DATE) AS date,
+         intercept + slope * (n - 1 + k) AS forecast, sigma, recent_avg,
+         intercept + slope * (n - 1 + 7.5) AS forecast_avg
+  FROM sig, range(1, 15) AS r(k)
+),
+chg AS (
+  SELECT *, CASE WHEN recent_avg = 0 THEN 0.0
+                 ELSE (forecast_avg - recent_avg) / recent_avg * 100 END AS pct_change
+  FROM steps
+)
+SELECT o_orderpriority, step, date,
+       printf('%.2f', forecast)::DOUBLE + 0.0 AS forecast,
+       printf('%.2f', forecast - 1.96 * sigma)::DOUBLE + 0.0 AS lower_95,
+       printf('%.2f', forecast + 1.96 * sigma)::DOUBLE + 0.0 AS upper_95,
+       printf('%.2f', recent_avg)::DOUBLE + 0.0 AS recent_avg,
+       printf('%.2f', forecast_avg)::DOUBLE + 0.0 AS forecast_avg,
+       printf('%.2f', pct_change)::DOUBLE + 0.0 AS pct_change,
+       CASE WHEN pct_change > 1 THEN 'up' WHEN pct_change < -1 THEN 'down' ELSE 'flat' END
+         AS trend_direction
+FROM chg"""
+
+EVENT_TYPE_PROFILE_SQL = """
+WITH daily AS (
+  SELECT event_type, CAST(ts AS DATE) AS date, CAST(count(*) AS DOUBLE) AS events,
+         sum(value) AS value_sum, CAST(count(DISTINCT user_id) AS DOUBLE) AS users
+  FROM events WHERE ts IS NOT NULL GROUP BY 1, 2
+),
+long AS (
+  SELECT event_type, date, 'events' AS metric, events AS value FROM daily
+  UNION ALL SELECT event_type, date, 'value_sum', CASE WHEN isnan(value_sum) THEN NULL ELSE value_sum END FROM daily
+  UNION ALL SELECT event_type, date, 'users', users FROM daily
+),
+pos AS (
+  SELECT *, row_number() OVER (PARTITION BY event_type, metric ORDER BY date) - 1 AS t,
+         count(*) OVER (PARTITION BY event_type, metric) AS n
+  FROM long
+),
+agg AS (
+  SELECT event_type, metric, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+         max(value) AS max,
+         max(CASE WHEN t = (CASE WHEN n >= 8 THEN n - 8 ELSE 0 END) THEN value END) AS base,
+         max(CASE WHEN t = n - 1 THEN value END) AS last
+  FROM pos GROUP BY 1, 2
+),
+fig AS (
+  SELECT *, CASE WHEN base IS NULL OR last IS NULL THEN NULL WHEN base = 0 THEN 0.0
+                 ELSE (last - base) / base * 100 END AS pct
+  FROM agg
+)
+SELECT event_type, metric, printf('%.2f', mean)::DOUBLE + 0.0 AS mean,
+       printf('%.2f', std)::DOUBLE + 0.0 AS std, printf('%.2f', min)::DOUBLE + 0.0 AS min,
+       printf('%.2f', max)::DOUBLE + 0.0 AS max, printf('%.2f', last)::DOUBLE + 0.0 AS last_value,
+       printf('%.2f', pct)::DOUBLE + 0.0 AS pct_change_7d
+FROM fig"""
