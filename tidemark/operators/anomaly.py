@@ -20,6 +20,7 @@ from tidemark.functions.labels import iso_date
 from tidemark.functions.numeric import anomaly_direction, rint_round, round_half_even
 from tidemark.operators.fences import iqr_flags
 from tidemark.operators.isoforest import isolation_flags
+from tidemark.operators.partitioning import spread
 from tidemark.operators.windows import score_z
 
 N_TREES = 200
@@ -66,15 +67,19 @@ def detect_anomalies(
     z_thresh: float | Column = 3.0,
     contamination: float = 0.03,
     keep: Sequence[str] = (),
+    partitioned: bool = False,
 ) -> DataFrame:
     """Score every series row: ``value, residual, z_score, votes, is_anomaly`` (plus raw flags).
 
     ``long`` has ``*series, date, value, t`` (``t`` the 0-based position). ``residual`` and
     ``z_score`` are rounded as ``rint(x * 100) / 100``; flags are decided on unrounded numbers.
     The raw columns ``residual_raw``, ``z``, ``flag_z``, ``flag_iqr`` and ``flag_iso`` are kept for
-    callers that need them.
+    callers that need them. Unless ``partitioned`` says the rows are already hash-partitioned on
+    (a prefix of) the series key, they are spread on it first (see ``partitioning``).
     """
     series = list(series)
+    if not partitioned:
+        long = spread(long, series)
     scored = iqr_flags(score_z(long, series, window, z_thresh), series)
     slim = scored.select(
         *series, "date", "t", "value", "residual", "z", "flag_z", "flag_iqr", *keep

@@ -23,6 +23,7 @@ from tidemark.functions.numeric import (
     trend_direction,
 )
 from tidemark.operators.holtwinters import fit_holt_winters
+from tidemark.operators.partitioning import spread
 from tidemark.operators.trend import (
     BAND_Z,
     check_horizon,
@@ -111,17 +112,22 @@ def seasonal_forecast(
     season: int | str = 7,
     digits: int | None = 2,
     order: Sequence[str] = ("date",),
+    partitioned: bool = False,
 ) -> DataFrame:
     """The forecast document of every series with at least one present value.
 
     Columns: ``method, history_points, forecast_horizon, forecast_values, lower_bound_95,
     upper_bound_95, recent_avg, forecast_avg, pct_change_vs_recent, trend_direction`` and
     ``last_date``. Doubles are rounded to ``digits`` decimals (halves of the exact binary value
-    to even) after the change and label are computed from unrounded numbers.
+    to even) after the change and label are computed from unrounded numbers. Unless
+    ``partitioned`` says the rows are already hash-partitioned on (a prefix of) the series key,
+    they are spread on it first (see ``partitioning``).
     """
     series = list(series)
     h = _param(horizon, check_horizon)
     m = _param(season, check_season)
+    if not partitioned:
+        long = spread(long, series)
     points = present_points(long, series, order)
     fit = linear_fit(
         points.withColumn("_m", m).withColumn("_h", h),

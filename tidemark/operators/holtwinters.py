@@ -32,6 +32,9 @@ COARSE_FRACTION = [0.0, 0.25, 0.5, 0.75, 1.0]
 REFINE_ROUNDS = 6
 REFINE_START = 0.12
 REFINE_SHRINK = 0.5
+# Series fitted together in one vectorised search are capped by this many recursion cells
+# (steps x series x candidates x coefficients), which bounds a worker's memory.
+BATCH_CELLS = 6_000_000
 
 
 def _params(cube: np.ndarray) -> np.ndarray:
@@ -40,50 +43,59 @@ def _params(cube: np.ndarray) -> np.ndarray:
     return np.stack([a, a * u, (1.0 - a) * v], axis=1)
 
 
-def _concentrated(y: np.ndarray, m: int, params: np.ndarray):
-    """For each parameter row, the least-squares initial states and the resulting SSE.
+def _concentrated(y: np.ndarray, valid: np.ndarray, m: int, params: np.ndarray):
+    """For each series and parameter row, the least-squares initial states and the SSE.
 
-    Coefficient index 0 carries the data; indices 1..m+1 are the free states
-    ``l, b, s_0 .. s_{m-2}`` with ``s_{m-1} = -(s_0 + .. + s_{m-2})``. The recursion runs in
-    error-correction form: ``l += b + a e``, ``b += a B e``, ``s += g e``.
+    ``y`` and ``valid`` are ``(S, N)``: series left-aligned, ``valid`` false past each series'
+    end (those steps neither update the state nor count). ``params`` is ``(S, K, 3)``. Coefficient
+    index 0 carries the data; indices 1..m+1 are the free states ``l, b, s_0 .. s_{m-2}`` with
+    ``s_{m-1} = -(s_0 + .. + s_{m-2})``. The recursion runs in error-correction form:
+    ``l += b + a e``, ``b += a B e``, ``s += g e``. Returns ``sse (S, K)`` and ``x (S, K, m+1)``.
     """
-    n = len(y)
-    k = len(params)
+    n_series, n = y.shape
+    k = params.shape[1]
     p = m + 1
     q = p + 1
-    gain_level = params[:, 0:1].copy()
-    gain_trend = (params[:, 0] * params[:, 1])[:, None]
-    gain_season = params[:, 2:3].copy()
-    level = np.zeros((k, q))
-    level[:, 1] = 1.0
-    trend = np.zeros((k, q))
-    trend[:, 2] = 1.0
-    season = np.zeros((m, k, q))
+    gain_level = params[:, :, 0:1].copy()
+    gain_trend = (params[:, :, 0] * params[:, :, 1])[:, :, None]
+    gain_season = params[:, :, 2:3].copy()
+    level = np.zeros((n_series, k, q))
+    level[:, :, 1] = 1.0
+    trend = np.zeros((n_series, k, q))
+    trend[:, :, 2] = 1.0
+    season = np.zeros((m, n_series, k, q))
     for j in range(m - 1):
-        season[j, :, 3 + j] = 1.0
-    season[m - 1, :, 3:] = -1.0
-    errors = np.empty((n, k, q))
+        season[j, :, :, 3 + j] = 1.0
+    season[m - 1, :, :, 3:] = -1.0
+    errors = np.zeros((n, n_series, k, q))
+    ragged = not valid.all()
     for t in range(n):
         s_old = season[t % m]
         err = errors[t]
         np.add(level, trend, out=err)
         err += s_old
         np.negative(err, out=err)
-        err[:, 0] += y[t]
-        level += trend
+        err[:, :, 0] += y[:, t][:, None]
+        if ragged:
+            live = valid[:, t][:, None, None]
+            err *= live
+            level += trend * live
+        else:
+            level += trend
         level += gain_level * err
         trend += gain_trend * err
         s_old += gain_season * err
-    c = errors[:, :, 0].T  # (k, n)
-    jac = np.ascontiguousarray(errors[:, :, 1:].transpose(1, 0, 2))  # (k, n, p)
-    gram = np.matmul(jac.transpose(0, 2, 1), jac)
-    rhs = np.matmul(jac.transpose(0, 2, 1), c[..., None])[..., 0]
+    c = errors[:, :, :, 0].transpose(1, 2, 0).reshape(n_series * k, n)
+    jac = np.ascontiguousarray(errors[:, :, :, 1:].transpose(1, 2, 0, 3)).reshape(n_series * k, n, p)
+    jt = jac.transpose(0, 2, 1)
+    gram = np.matmul(jt, jac)
+    rhs = np.matmul(jt, c[..., None])[..., 0]
     ridge = 1e-10 * (np.trace(gram, axis1=1, axis2=2)[:, None, None] / p + 1.0)
     x = -np.linalg.solve(gram + ridge * np.eye(p)[None], rhs[..., None])[..., 0]
     resid = c + np.matmul(jac, x[..., None])[..., 0]
     sse = np.sum(resid * resid, axis=1)
     sse = np.where(np.isfinite(sse), sse, np.inf)
-    return sse, x
+    return sse.reshape(n_series, k), x.reshape(n_series, k, p)
 
 
 def _states(x: np.ndarray, m: int):
@@ -122,58 +134,99 @@ def run_holt_winters(
     return fitted, forecast
 
 
-def fit_holt_winters(y: np.ndarray, m: int, horizon: int) -> dict | None:
-    """Fit one series (``len(y) >= 2m + 1``, ``m >= 2``); ``None`` when no finite fit exists."""
-    y = np.asarray(y, dtype=np.float64)
-    n = len(y)
-    if m < 2 or n < 2 * m + 1 or not np.all(np.isfinite(y)):
-        return None
-    mu = float(y.mean())
-    sd = float(y.std()) or 1.0
-    z = (y - mu) / sd
-
+def _search(z: np.ndarray, valid: np.ndarray, m: int):
+    """Best ``(cube point, initial states)`` per series of a standardised, left-aligned batch."""
+    n_series = z.shape[0]
     cube = np.array(list(itertools.product(COARSE_ALPHA, COARSE_FRACTION, COARSE_FRACTION)))
-    sse, xs = _concentrated(z, m, _params(cube))
-    order = np.argsort(sse, kind="stable")
-    centres = [cube[order[0]]]
-    for i in order[1:]:
-        if np.max(np.abs(cube[i] - centres[0])) > 0.2:
-            centres.append(cube[i])
-            break
-    best = (float(sse[order[0]]), cube[order[0]], xs[order[0]])
+    grid = np.broadcast_to(cube, (n_series, *cube.shape))
+    sse, xs = _concentrated(z, valid, m, _params(grid.reshape(-1, 3)).reshape(grid.shape))
+    order = np.argsort(sse, axis=1, kind="stable")
+    rows = np.arange(n_series)
+    first = cube[order[:, 0]]
+    # A second start: the best coarse point not next to the first.
+    far = np.max(np.abs(cube[None, :, :] - first[:, None, :]), axis=2) > 0.2
+    far_sse = np.where(far, sse, np.inf)
+    second = cube[np.argmin(far_sse, axis=1)]
+    best_sse = sse[rows, order[:, 0]].copy()
+    best_cube = first.copy()
+    best_x = xs[rows, order[:, 0]].copy()
+    centres = np.stack([first, second], axis=1)  # (S, 2, 3)
     offsets = np.array(list(itertools.product((-1.0, 0.0, 1.0), repeat=3)))
+    per = len(offsets)
     step = REFINE_START
     for _ in range(REFINE_ROUNDS):
-        cand = np.concatenate([np.clip(c[None, :] + step * offsets, 0.0, 1.0) for c in centres])
-        s, xs = _concentrated(z, m, _params(cand))
-        per = len(offsets)
-        for j in range(len(centres)):
-            i = j * per + int(np.argmin(s[j * per : (j + 1) * per]))
-            centres[j] = cand[i]
-            if s[i] < best[0]:
-                best = (float(s[i]), cand[i], xs[i])
+        cand = np.clip(centres[:, :, None, :] + step * offsets[None, None], 0.0, 1.0)
+        cand = cand.reshape(n_series, -1, 3)
+        s, xs = _concentrated(z, valid, m, _params(cand.reshape(-1, 3)).reshape(cand.shape))
+        s2 = s.reshape(n_series, 2, per)
+        pick = np.argmin(s2, axis=2)  # (S, 2)
+        for j in range(2):
+            idx = j * per + pick[:, j]
+            centres[:, j] = cand[rows, idx]
+            better = s[rows, idx] < best_sse
+            best_sse = np.where(better, s[rows, idx], best_sse)
+            best_cube[better] = cand[rows, idx][better]
+            best_x[better] = xs[rows, idx][better]
         step *= REFINE_SHRINK
+    return best_cube, best_x
+
 
-    params = _params(best[1][None, :])
-    x = best[2][None, :]
-    level0, trend0, season0 = _states(x[0], m)
-    alpha, beta, gamma = (float(v) for v in params[0])
-    level0 = mu + sd * level0
-    trend0 = sd * trend0
-    season0 = sd * season0
-    fitted, forecast = run_holt_winters(y, m, alpha, beta, gamma, level0, trend0, season0, horizon)
-    resid = y - fitted
-    sse = float(np.sum(resid * resid))
-    if not (np.all(np.isfinite(forecast)) and math.isfinite(sse)):
-        return None
-    return {
-        "alpha": alpha,
-        "beta": beta,
-        "gamma": gamma,
-        "initial_level": float(level0),
-        "initial_trend": float(trend0),
-        "initial_season": [float(v) for v in season0],
-        "sse": sse,
-        "sigma": float(np.std(resid)),
-        "forecast": [float(v) for v in forecast],
-    }
+def fit_holt_winters_batch(series: list[np.ndarray], m: int, horizon: int) -> list[dict | None]:
+    """Fit several series with the same season length in one vectorised search.
+
+    Each result is as :func:`fit_holt_winters`; ``None`` for a series that is too short, has a
+    non-finite value, or whose fit is not finite.
+    """
+    out: list[dict | None] = [None] * len(series)
+    ok = [
+        i
+        for i, y in enumerate(series)
+        if m >= 2 and len(y) >= 2 * m + 1 and np.all(np.isfinite(y))
+    ]
+    if not ok:
+        return out
+    ys = [np.asarray(series[i], dtype=np.float64) for i in ok]
+    n = max(len(y) for y in ys)
+    z = np.zeros((len(ys), n))
+    valid = np.zeros((len(ys), n), dtype=bool)
+    mus, sds = [], []
+    for r, y in enumerate(ys):
+        mu = float(y.mean())
+        sd = float(y.std()) or 1.0
+        mus.append(mu)
+        sds.append(sd)
+        z[r, : len(y)] = (y - mu) / sd
+        valid[r, : len(y)] = True
+    best_cube, best_x = _search(z, valid, m)
+    params = _params(best_cube)
+    for r, i in enumerate(ok):
+        y, mu, sd = ys[r], mus[r], sds[r]
+        level0, trend0, season0 = _states(best_x[r], m)
+        alpha, beta, gamma = (float(v) for v in params[r])
+        level0 = mu + sd * level0
+        trend0 = sd * trend0
+        season0 = sd * season0
+        fitted, forecast = run_holt_winters(
+            y, m, alpha, beta, gamma, level0, trend0, season0, horizon
+        )
+        resid = y - fitted
+        sse = float(np.sum(resid * resid))
+        if not (np.all(np.isfinite(forecast)) and math.isfinite(sse)):
+            continue
+        out[i] = {
+            "alpha": alpha,
+            "beta": beta,
+            "gamma": gamma,
+            "initial_level": float(level0),
+            "initial_trend": float(trend0),
+            "initial_season": [float(v) for v in season0],
+            "sse": sse,
+            "sigma": float(np.std(resid)),
+            "forecast": [float(v) for v in forecast],
+        }
+    return out
+
+
+def fit_holt_winters(y: np.ndarray, m: int, horizon: int) -> dict | None:
+    """Fit one series (``len(y) >= 2m + 1``, ``m >= 2``); ``None`` when no finite fit exists."""
+    return fit_holt_winters_batch([np.asarray(y, dtype=np.float64)], m, horizon)[0]

@@ -49,77 +49,78 @@ def isolation_scores(
     sample = np.argsort(rng.random((n_trees, n)), axis=1)[:, :psi]
     xs = x[sample]  # (trees, psi, features)
 
-    feature = np.full((n_trees, n_nodes), -1, dtype=np.int64)
-    threshold = np.zeros((n_trees, n_nodes))
-    leaf_size = np.zeros((n_trees, n_nodes), dtype=np.int64)
-    is_leaf = np.zeros((n_trees, n_nodes), dtype=bool)
+    # Node arrays are flat: node j of tree i is entry i * n_nodes + j.
+    feature = np.full(n_trees * n_nodes, -1, dtype=np.int64)
+    threshold = np.zeros(n_trees * n_nodes)
+    leaf_size = np.zeros(n_trees * n_nodes, dtype=np.int64)
+    is_leaf = np.zeros(n_trees * n_nodes, dtype=bool)
+    tree_base = (np.arange(n_trees) * n_nodes)[:, None]
 
     node = np.zeros((n_trees, psi), dtype=np.int64)
     active = np.ones((n_trees, psi), dtype=bool)
-    tree_of = np.broadcast_to(np.arange(n_trees)[:, None], (n_trees, psi))
+    tree_row = np.broadcast_to(np.arange(n_trees)[:, None], (n_trees, psi))
+    feats = [xs[..., f] for f in range(n_feat)]
 
     for depth in range(depth_limit + 1):
         first = 2**depth - 1
         width = 2**depth
-        local = node - first
-        flat = (tree_of * width + local)[active]
-        counts = np.bincount(flat, minlength=n_trees * width).reshape(n_trees, width)
+        slot = tree_row * width + (node - first)  # (tree, node-in-level) of each sampled row
+        flat = slot[active]
+        counts = np.bincount(flat, minlength=n_trees * width)
         lo = np.full((n_feat, n_trees * width), np.inf)
         hi = np.full((n_feat, n_trees * width), -np.inf)
         for f in range(n_feat):
-            vals = xs[..., f][active]
+            vals = feats[f][active]
             np.minimum.at(lo[f], flat, vals)
             np.maximum.at(hi[f], flat, vals)
-        lo = lo.reshape(n_feat, n_trees, width)
-        hi = hi.reshape(n_feat, n_trees, width)
-        varying = hi > lo  # (features, trees, width)
+        varying = hi > lo  # (features, tree * width)
         occupied = counts > 0
         can_split = occupied & (counts > 1) & varying.any(axis=0)
         if depth == depth_limit:
             can_split[:] = False
-        # New leaves at this level.
-        new_leaf = occupied & ~can_split
-        ids = first + np.arange(width)
-        is_leaf[:, ids] = new_leaf
-        leaf_size[:, ids] = np.where(new_leaf, counts, 0)
+        ids = (tree_base + first + np.arange(width)[None, :]).ravel()
+        is_leaf[ids] = occupied & ~can_split
+        leaf_size[ids] = np.where(occupied & ~can_split, counts, 0)
         if not can_split.any():
             break
         # Random non-constant feature: rank features by a random key, constant ones last.
-        keys = rng.random((n_feat, n_trees, width)) + np.where(varying, 0.0, 2.0)
-        chosen = np.argmin(keys, axis=0)  # (trees, width)
-        f_lo = np.take_along_axis(lo, chosen[None], axis=0)[0]
-        f_hi = np.take_along_axis(hi, chosen[None], axis=0)[0]
-        u = rng.random((n_trees, width))
+        keys = rng.random((n_feat, n_trees * width)) + np.where(varying, 0.0, 2.0)
+        chosen = np.argmin(keys, axis=0)
+        cols = np.arange(n_trees * width)
+        f_lo = lo[chosen, cols]
+        f_hi = hi[chosen, cols]
+        u = rng.random(n_trees * width)
         with np.errstate(invalid="ignore"):
             cut = np.where(can_split, f_lo + u * (f_hi - f_lo), 0.0)
-        feature[:, ids] = np.where(can_split, chosen, -1)
-        threshold[:, ids] = np.where(can_split, cut, 0.0)
+        feature[ids] = np.where(can_split, chosen, -1)
+        threshold[ids] = cut
         # Route the training rows still in split nodes to their children.
-        split_here = can_split[tree_of, np.clip(local, 0, width - 1)] & active
-        f_row = chosen[tree_of, np.clip(local, 0, width - 1)]
-        v_row = np.take_along_axis(xs, f_row[..., None], axis=2)[..., 0]
-        c_row = cut[tree_of, np.clip(local, 0, width - 1)]
-        go_right = v_row > c_row
+        safe_slot = np.where(active, slot, 0)
+        split_here = active & np.take(can_split, safe_slot)
+        f_row = np.take(chosen, safe_slot)
+        v_row = feats[0] if n_feat == 1 else np.choose(f_row, feats)
+        go_right = v_row > np.take(cut, safe_slot)
         node = np.where(split_here, 2 * node + 1 + go_right, node)
         active = split_here
 
-    # Score every row of x in every tree.
+    # Score every row of x in every tree, one level at a time.
+    base = np.broadcast_to(tree_base, (n_trees, n))
+    cols_x = [x[:, f][None, :] for f in range(n_feat)]
     path = np.zeros((n_trees, n))
     cur = np.zeros((n_trees, n), dtype=np.int64)
     open_ = np.ones((n_trees, n), dtype=bool)
-    trees = np.broadcast_to(np.arange(n_trees)[:, None], (n_trees, n))
     for depth in range(depth_limit + 1):
-        at_leaf = is_leaf[trees, cur] & open_
+        idx = base + cur
+        at_leaf = open_ & np.take(is_leaf, idx)
         if at_leaf.any():
-            size = leaf_size[trees, cur][at_leaf]
+            size = np.take(leaf_size, idx[at_leaf])
             path[at_leaf] = depth + average_path_length(size)
             open_ &= ~at_leaf
         if not open_.any():
             break
-        f = feature[trees, cur]
-        safe_f = np.where(f < 0, 0, f)
-        v = x[np.arange(n)[None, :], safe_f]
-        right = v > threshold[trees, cur]
+        f = np.maximum(np.take(feature, idx), 0)
+        v = cols_x[0] if n_feat == 1 else np.choose(f, cols_x)
+        right = v > np.take(threshold, idx)
         cur = np.where(open_, 2 * cur + 1 + right, cur)
     mean_path = path.mean(axis=0)
     return 2.0 ** (-mean_path / average_path_length(np.array([psi]))[0])

@@ -57,9 +57,15 @@ def to_series(
     if not metrics:
         raise ValueError(f"no metric columns among {df.columns}")
     ids = [*keys, date_col, *carry]
-    wide = df.select(*ids, *[as_double(F.col(m)).alias(m) for m in metrics])
-    long = wide.unpivot(ids, metrics, METRIC, VALUE)
-    return long.select(*keys, F.col(date_col).alias("date"), METRIC, VALUE, *carry)
+    # explode (unlike unpivot's Expand) keeps the input's hash partitioning, so per-entity
+    # partitioning done before the unpivot serves the per-series windows after it.
+    pairs = F.array(
+        *[F.struct(F.lit(m).alias(METRIC), as_double(F.col(m)).alias(VALUE)) for m in metrics]
+    )
+    long = df.select(*ids, F.explode(pairs).alias("_mv"))
+    return long.select(
+        *keys, F.col(date_col).alias("date"), F.col(f"_mv.{METRIC}"), F.col(f"_mv.{VALUE}"), *carry
+    )
 
 
 def select_metric(

@@ -159,7 +159,9 @@ def unit_scores(
     contamination: float = CONTAMINATION,
 ) -> DataFrame:
     """The full detector output for every unit series (raw flags included)."""
-    return anom.detect_anomalies(_long(spark, base), SERIES, window, z_thresh, contamination)
+    return anom.detect_anomalies(
+        _long(spark, base), SERIES, window, z_thresh, contamination, partitioned=True
+    )
 
 
 def isolation_forest_flags(spark: SparkSession, base: str) -> DataFrame:
@@ -220,7 +222,7 @@ def holt_winters_forecast(
 def unit_forecast(
     spark: SparkSession, base: str, horizon: int = HORIZON, season: int = SEASON
 ) -> DataFrame:
-    return forecast.seasonal_forecast(_long(spark, base), SERIES, horizon, season)
+    return forecast.seasonal_forecast(_long(spark, base), SERIES, horizon, season, partitioned=True)
 
 
 def seasonal_forecast(spark: SparkSession, base: str) -> DataFrame:
@@ -254,21 +256,21 @@ def forecast_json(spark: SparkSession, base: str) -> DataFrame:
 def kpi_tiles(spark: SparkSession, base: str) -> DataFrame:
     long = _long(spark, base)
     summ = profile.metric_summary(long, SERIES)
-    fc = forecast.seasonal_forecast(long, SERIES, HORIZON, SEASON)
+    fc = forecast.seasonal_forecast(long, SERIES, HORIZON, SEASON, partitioned=True)
     return report.kpi_tiles(summ, fc, SERIES)
 
 
 def timeline(spark: SparkSession, base: str) -> DataFrame:
     long = _long(spark, base)
-    scored = anom.detect_anomalies(long, SERIES, WINDOW, Z_THRESH, CONTAMINATION)
-    fc = forecast.seasonal_forecast(long, SERIES, HORIZON, SEASON)
+    scored = anom.detect_anomalies(long, SERIES, WINDOW, Z_THRESH, CONTAMINATION, partitioned=True)
+    fc = forecast.seasonal_forecast(long, SERIES, HORIZON, SEASON, partitioned=True)
     return report.timeline(scored, fc, SERIES)
 
 
 def metric_digest(spark: SparkSession, base: str) -> DataFrame:
     long = _long(spark, base)
-    scored = anom.detect_anomalies(long, SERIES, WINDOW, Z_THRESH, CONTAMINATION)
-    fc = forecast.seasonal_forecast(long, SERIES, HORIZON, SEASON)
+    scored = anom.detect_anomalies(long, SERIES, WINDOW, Z_THRESH, CONTAMINATION, partitioned=True)
+    fc = forecast.seasonal_forecast(long, SERIES, HORIZON, SEASON, partitioned=True)
     return report.metric_digest(fc, scored, SERIES)
 
 
@@ -281,8 +283,8 @@ def analysis_bundle_of(cur: DataFrame, horizon: int = HORIZON) -> DataFrame:
     long = unit_series(cur)
     prof = profile.dataset_profile(cur, KEYS, unit_metrics(cur))
     summ = profile.summary_document(prof, profile.metric_summary(long, SERIES), KEYS)
-    fc = forecast.forecast_document(forecast.seasonal_forecast(long, SERIES, horizon, SEASON), SERIES)
-    scored = anom.detect_anomalies(long, SERIES, WINDOW, Z_THRESH, CONTAMINATION)
+    fc = forecast.forecast_document(forecast.seasonal_forecast(long, SERIES, horizon, SEASON, partitioned=True), SERIES)
+    scored = anom.detect_anomalies(long, SERIES, WINDOW, Z_THRESH, CONTAMINATION, partitioned=True)
     an = anom.anomalies_document(scored, SERIES, with_residual=False)
     fc_map = fc.groupBy(*KEYS).agg(
         F.map_from_entries(F.collect_list(F.struct("metric", "document"))).alias("forecasts")
@@ -305,8 +307,8 @@ def analysis_bundle(spark: SparkSession, base: str) -> DataFrame:
 def deterministic_run_table(spark: SparkSession, base: str, horizon: int = HORIZON) -> dict:
     """The unnarrated run's outputs: per-series results, dated forecasts, anomalies, digests."""
     long = _long(spark, base)
-    scored = anom.detect_anomalies(long, SERIES, WINDOW, Z_THRESH, CONTAMINATION)
-    fc = forecast.seasonal_forecast(long, SERIES, horizon, SEASON)
+    scored = anom.detect_anomalies(long, SERIES, WINDOW, Z_THRESH, CONTAMINATION, partitioned=True)
+    fc = forecast.seasonal_forecast(long, SERIES, horizon, SEASON, partitioned=True)
     counts = scored.groupBy(*SERIES).agg(F.count_if("is_anomaly").alias("anomalies_found"))
     results = forecast.join_series(fc, counts, SERIES, "left").select(
         *SERIES,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import round_half_even
 from tidemark.operators import anomaly as anom
 from tidemark.operators import forecast, profile, series, trend
+from tidemark.operators.partitioning import spread
 from tidemark.sources.tables import read_table
 
 # Money is summed as decimals so that daily totals are exact to the cent.
@@ -67,7 +68,8 @@ def supplier_daily_anomalies(spark: SparkSession, base: str) -> DataFrame:
         .agg(_money_sum("l_extendedprice").alias("value"))
     )
     keys = ["l_suppkey"]
-    scored = anom.detect_anomalies(series.with_position(daily, keys), keys)
+    long = series.with_position(spread(daily, keys), keys)
+    scored = anom.detect_anomalies(long, keys, partitioned=True)
     return anom.flagged_anomalies(scored, keys)
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.partitioning import spread
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``{base}/{name}.parquet``; filters and projections reach the scan."""
@@ -25,6 +27,6 @@ def latest_version(
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    src = df.repartition(*pre_partition) if pre_partition else df
+    src = spread(df, pre_partition) if pre_partition else df
     merged = src.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(version)).alias("_row"))
     return merged.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)
