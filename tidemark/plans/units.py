@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import anomaly as anom
 from tidemark.operators import fences, forecast, inject, profile, report, series, trend, windows
 from tidemark.sources.kpis import KPI_VERSION, current_figures, read_unit_kpis
+from tidemark.sources.tables import read_table
 
 KEYS = ["unit_id"]
 SERIES = ["unit_id", "metric"]
@@ -331,6 +332,34 @@ def deterministic_run(spark: SparkSession, base: str) -> DataFrame:
     return deterministic_run_table(spark, base)["results"]
 
 
+def detection_recall(spark: SparkSession, base: str) -> DataFrame:
+    """How many planted anomaly labels of each metric and kind the detector finds.
+
+    A label is found when its unit, metric and first date is an anomalous point of the current
+    figures. ``flagged`` counts every anomalous point of the metric, labelled or not.
+    """
+    labels = read_table(spark, base, "kpi_anomaly_labels").distinct()
+    kind_group = F.when(F.col("kind").startswith("level_shift"), F.lit("level_shift")).otherwise(
+        F.col("kind")
+    )
+    labels = labels.select("unit_id", "metric", "date", kind_group.alias("kind_group"))
+    scored = unit_scores(spark, base).select(*SERIES, "date", "is_anomaly")
+    hits = labels.join(scored, [*SERIES, "date"], "left")
+    per_kind = hits.groupBy("metric", "kind_group").agg(
+        F.count(F.lit(1)).alias("labels"),
+        F.count_if(F.coalesce(F.col("is_anomaly"), F.lit(False))).alias("found"),
+    )
+    flagged = scored.groupBy("metric").agg(F.count_if("is_anomaly").alias("flagged"))
+    out = per_kind.join(flagged, "metric", "left")
+    return out.select(
+        "metric",
+        "kind_group",
+        F.col("labels").cast("bigint"),
+        F.col("found").cast("bigint"),
+        F.coalesce(F.col("flagged"), F.lit(0)).cast("bigint").alias("flagged"),
+    )
+
+
 # Labelled test data --------------------------------------------------------------------------
 
 
