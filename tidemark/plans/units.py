@@ -8,12 +8,14 @@ window, aggregate and grouped model reuses that partitioning.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import anomaly as anom
 from tidemark.operators import fences, forecast, inject, profile, report, series, trend, windows
 from tidemark.sources.kpis import KPI_VERSION, current_figures, read_unit_kpis
+from tidemark.sources.sinks import write_outputs
 from tidemark.sources.tables import read_table
 
 KEYS = ["unit_id"]
@@ -305,31 +307,45 @@ def analysis_bundle(spark: SparkSession, base: str) -> DataFrame:
     return analysis_bundle_of(unit_current(spark, base))
 
 
-def deterministic_run_table(spark: SparkSession, base: str, horizon: int = HORIZON) -> dict:
-    """The unnarrated run's outputs: per-series results, dated forecasts, anomalies, digests."""
+def deterministic_run(spark: SparkSession, base: str, horizon: int = HORIZON) -> DataFrame:
+    """The unnarrated run: writes dated forecasts, flagged anomalies and a text digest per series,
+    and returns the per-series results (method, trend, change, forecast mean, anomaly count).
+
+    The forecast documents are written first and read back, and the scored rows are kept in
+    memory (spilling to disk) while the anomaly list, counts and digests are derived from them, so
+    no model is fitted twice.
+    """
     long = _long(spark, base)
-    scored = anom.detect_anomalies(long, SERIES, WINDOW, Z_THRESH, CONTAMINATION, partitioned=True)
     fc = forecast.seasonal_forecast(long, SERIES, horizon, SEASON, partitioned=True)
-    counts = scored.groupBy(*SERIES).agg(F.count_if("is_anomaly").alias("anomalies_found"))
-    results = forecast.join_series(fc, counts, SERIES, "left").select(
-        *SERIES,
-        "method",
-        "history_points",
-        "trend_direction",
-        "pct_change_vs_recent",
-        "forecast_avg",
-        F.coalesce("anomalies_found", F.lit(0)).cast("bigint").alias("anomalies_found"),
-    )
-    return {
-        "results": results,
-        "dated_forecasts": forecast.dated_forecast(fc, SERIES),
-        "anomalies": anom.flagged_anomalies(scored, SERIES),
-        "digest": report.metric_digest(fc, scored, SERIES),
-    }
-
-
-def deterministic_run(spark: SparkSession, base: str) -> DataFrame:
-    return deterministic_run_table(spark, base)["results"]
+    fc = write_outputs(spark, "deterministic_run", {"forecasts": fc})["forecasts"]
+    scored = anom.detect_anomalies(
+        long, SERIES, WINDOW, Z_THRESH, CONTAMINATION, partitioned=True
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        anomalous = scored.where(F.col("is_anomaly"))
+        counts = scored.groupBy(*SERIES).agg(F.count_if("is_anomaly").alias("anomalies_found"))
+        results = forecast.join_series(fc, counts, SERIES, "left").select(
+            *SERIES,
+            "method",
+            "history_points",
+            "trend_direction",
+            "pct_change_vs_recent",
+            "forecast_avg",
+            F.coalesce("anomalies_found", F.lit(0)).cast("bigint").alias("anomalies_found"),
+        )
+        written = write_outputs(
+            spark,
+            "deterministic_run",
+            {
+                "dated_forecasts": forecast.dated_forecast(fc, SERIES),
+                "anomalies": anom.flagged_anomalies(anomalous, SERIES),
+                "digest": report.metric_digest(fc, anomalous, SERIES),
+                "results": results,
+            },
+        )
+    finally:
+        scored.unpersist()
+    return written["results"]
 
 
 def detection_recall(spark: SparkSession, base: str) -> DataFrame:
