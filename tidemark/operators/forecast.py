@@ -1,9 +1,9 @@
 """Seasonal forecast per series: Holt-Winters when the series is long enough, else the line.
 
-Plan: one window pass numbers the present values of each series; the line, recent mean and last
-date are grouped aggregates on that partitioning; only series with ``n >= 2m + 1`` (and ``m >= 2``)
-are sent, one group each, to the NumPy Holt-Winters kernel. The two per-series results are joined
-on the series key. A fit with non-finite forecasts falls back to the line.
+Plan: one window pass numbers the present values of each series and adds its least-squares line;
+series with ``n >= 2m + 1`` (and ``m >= 2``) are sent, one group each, to the NumPy Holt-Winters
+kernel, the others are summarised in Spark, and the two are unioned, all on one partitioning. A
+fit with non-finite forecasts falls back to the line.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,6 @@ from tidemark.operators.trend import (
     check_horizon,
     check_season,
     explode_steps,
-    linear_fit,
     linear_forecast_arrays,
     present_points,
     recent_mean,
@@ -105,6 +104,55 @@ def holt_winters(
     )
 
 
+SUMMARY_FIELDS = [
+    T.StructField("n", T.LongType()),
+    T.StructField("slope", T.DoubleType()),
+    T.StructField("intercept", T.DoubleType()),
+    T.StructField("sigma", T.DoubleType()),
+    T.StructField("recent_avg", T.DoubleType()),
+    T.StructField("last_date", T.DateType()),
+    T.StructField("_h", T.IntegerType()),
+]
+FIT_FIELDS = [
+    T.StructField("_hw_forecast", T.ArrayType(T.DoubleType())),
+    T.StructField("_hw_sigma", T.DoubleType()),
+]
+
+
+def _with_line(points: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Per-row copies of each series' line, residual deviation and recent mean (window aggregates)."""
+    whole = Window.partitionBy(*series)
+    slope = F.coalesce(F.regr_slope("value", "pos").over(whole), F.lit(0.0))
+    intercept = F.coalesce(F.regr_intercept("value", "pos").over(whole), F.avg("value").over(whole))
+    lined = points.withColumn("slope", slope).withColumn("intercept", intercept)
+    resid = F.col("value") - (F.col("intercept") + F.col("slope") * F.col("pos"))
+    return (
+        lined.withColumn("sigma", F.stddev_pop(resid).over(whole))
+        .withColumn("recent_avg", recent_mean(F.col("_m")).over(whole))
+        .withColumnRenamed("series_last", "last_date")
+    )
+
+
+def _fit_long_series(lined: DataFrame, series: Sequence[str]) -> DataFrame:
+    """One row per series sent to the Holt-Winters kernel: its line summary and the fit."""
+    series = list(series)
+    schema = T.StructType([*[lined.schema[k] for k in series], *SUMMARY_FIELDS, *FIT_FIELDS])
+    names = [f.name for f in schema.fields]
+    summary = [f.name for f in SUMMARY_FIELDS]
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos")
+        y = pdf["value"].to_numpy(dtype="float64")
+        res = fit_holt_winters(y, int(pdf["_m"].iloc[0]), int(pdf["_h"].iloc[0]))
+        row = {c: pdf[c].iloc[0] for c in [*series, *summary]}
+        row["_hw_forecast"] = None if res is None else res["forecast"]
+        row["_hw_sigma"] = None if res is None else res["sigma"]
+        return pd.DataFrame([row], columns=names)
+
+    cols = [*series, "pos", "value", "_m", *summary]
+    return lined.select(*cols).groupBy(*series).applyInPandas(fit, schema)
+
+
 def seasonal_forecast(
     long: DataFrame,
     series: Sequence[str],
@@ -122,28 +170,29 @@ def seasonal_forecast(
     to even) after the change and label are computed from unrounded numbers. Unless
     ``partitioned`` says the rows are already hash-partitioned on (a prefix of) the series key,
     they are spread on it first (see ``partitioning``).
+
+    Plan: the line, residual deviation and recent mean are window aggregates on the series
+    partitioning; series long enough for the seasonal model go (with those figures) to the
+    Holt-Winters kernel, the rest are summarised by a grouped aggregate, and the two are unioned.
+    Both branches read the same exchange.
     """
     series = list(series)
     h = _param(horizon, check_horizon)
     m = _param(season, check_season)
     if not partitioned:
         long = spread(long, series)
-    points = present_points(long, series, order)
-    fit = linear_fit(
-        points.withColumn("_m", m).withColumn("_h", h),
-        series,
-        extra=[
-            recent_mean(F.col("_m")).alias("recent_avg"),
-            F.first("_h").alias("_h"),
-        ],
-    )
-    lin = linear_forecast_arrays(fit, F.col("_h"))
-    hw = holt_winters(points, series, horizon, season).select(
-        *series,
-        F.col("forecast").alias("_hw_forecast"),
-        F.col("sigma").alias("_hw_sigma"),
+    points = present_points(long, series, order).withColumn("_h", h).withColumn("_m", m)
+    lined = _with_line(points, series)
+    seasonal = (F.col("_m") >= 2) & (F.col("n") >= 2 * F.col("_m") + 1)
+    short = (
+        lined.where(~seasonal)
+        .groupBy(*series)
+        .agg(*[F.first(f.name).cast(f.dataType).alias(f.name) for f in SUMMARY_FIELDS])
+        .withColumn("_hw_forecast", F.lit(None).cast("array<double>"))
+        .withColumn("_hw_sigma", F.lit(None).cast("double"))
     )
-    both = join_series(lin, hw, series, "left")
+    rows = short.unionByName(_fit_long_series(lined.where(seasonal), series))
+    lin = linear_forecast_arrays(rows, F.col("_h"))
     use_hw = F.col("_hw_forecast").isNotNull()
     band = F.lit(BAND_Z) * F.col("_hw_sigma")
     fc = F.when(use_hw, F.col("_hw_forecast")).otherwise(F.col("forecast"))
@@ -153,7 +202,7 @@ def seasonal_forecast(
     upper = F.when(use_hw, F.transform(F.col("_hw_forecast"), lambda v: v + band)).otherwise(
         F.col("upper")
     )
-    out = both.select(
+    out = lin.select(
         *series,
         F.when(use_hw, F.lit(HOLT_WINTERS)).otherwise(F.lit(LINEAR)).alias("method"),
         F.col("n").cast("bigint").alias("history_points"),
