@@ -28,17 +28,35 @@ def iqr_fences(resid: DataFrame, series: Sequence[str]) -> DataFrame:
     return out.select(*series, *_fences(F.col("_q")))
 
 
+EXACT_UP_TO = 10_000
+
+
 def approx_iqr_fences(
-    resid: DataFrame, series: Sequence[str], accuracy: int = 10000
+    resid: DataFrame, series: Sequence[str], accuracy: int = 10000, exact_up_to: int = EXACT_UP_TO
 ) -> DataFrame:
-    """Fences from approximate quartiles (Greenwald-Khanna sketches, mergeable map-side).
+    """Fences from quartiles that are exact for series of up to ``exact_up_to`` residuals and
+    approximate (Greenwald-Khanna sketches, bounded memory) beyond.
 
-    The rank error is at most ``1 / accuracy`` of the series length; a series of any length is
-    summarised in bounded memory. Series without a non-null residual are left out.
+    A sketch returns an observed value whose rank is within ``n / accuracy`` of the target, so for
+    long series each quartile lies between the exact quantiles one percentage point either side;
+    for short series only interpolation guarantees that, and buffering their values is cheap.
+    Series without a non-null residual are left out.
     """
-    q = F.percentile_approx(F.col("residual"), F.array(F.lit(0.25), F.lit(0.75)), accuracy)
-    out = resid.where(F.col("residual").isNotNull()).groupBy(*series).agg(q.alias("_q"))
-    return out.select(*series, *_fences(F.col("_q")))
+    present = resid.where(F.col("residual").isNotNull()).withColumn(
+        "_k", F.count(F.lit(1)).over(Window.partitionBy(*series))
+    )
+    probs = F.array(F.lit(0.25), F.lit(0.75))
+    short = (
+        present.where(F.col("_k") <= exact_up_to)
+        .groupBy(*series)
+        .agg(F.percentile(F.col("residual"), probs).alias("_q"))
+    )
+    long = (
+        present.where(F.col("_k") > exact_up_to)
+        .groupBy(*series)
+        .agg(F.percentile_approx(F.col("residual"), probs, accuracy).cast("array<double>").alias("_q"))
+    )
+    return short.unionByName(long).select(*series, *_fences(F.col("_q")))
 
 
 def iqr_flags(resid: DataFrame, series: Sequence[str]) -> DataFrame:

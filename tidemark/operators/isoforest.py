@@ -30,6 +30,14 @@ def average_path_length(k: np.ndarray) -> np.ndarray:
     return out
 
 
+def _pick(which: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
+    """Element-wise ``columns[which]`` (columns broadcast against ``which``)."""
+    out = np.broadcast_to(columns[0], which.shape)
+    for f in range(1, len(columns)):
+        out = np.where(which == f, columns[f], out)
+    return out
+
+
 def isolation_scores(
     x: np.ndarray, n_trees: int = 200, max_samples: int = 256, seed: int = 42
 ) -> np.ndarray:
@@ -98,7 +106,7 @@ def isolation_scores(
         safe_slot = np.where(active, slot, 0)
         split_here = active & np.take(can_split, safe_slot)
         f_row = np.take(chosen, safe_slot)
-        v_row = feats[0] if n_feat == 1 else np.choose(f_row, feats)
+        v_row = _pick(f_row, feats)
         go_right = v_row > np.take(cut, safe_slot)
         node = np.where(split_here, 2 * node + 1 + go_right, node)
         active = split_here
@@ -109,6 +117,7 @@ def isolation_scores(
     path = np.zeros((n_trees, n))
     cur = np.zeros((n_trees, n), dtype=np.int64)
     open_ = np.ones((n_trees, n), dtype=bool)
+    split_feature = np.maximum(feature, 0)
     for depth in range(depth_limit + 1):
         idx = base + cur
         at_leaf = open_ & np.take(is_leaf, idx)
@@ -118,8 +127,7 @@ def isolation_scores(
             open_ &= ~at_leaf
         if not open_.any():
             break
-        f = np.maximum(np.take(feature, idx), 0)
-        v = cols_x[0] if n_feat == 1 else np.choose(f, cols_x)
+        v = _pick(np.take(split_feature, idx), cols_x)
         right = v > np.take(threshold, idx)
         cur = np.where(open_, 2 * cur + 1 + right, cur)
     mean_path = path.mean(axis=0)

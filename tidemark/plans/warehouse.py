@@ -20,7 +20,8 @@ MONEY = "decimal(20,2)"
 
 
 def _money_sum(c: str):
-    return F.sum(F.col(c).cast(MONEY)).cast("double")
+    """Exact sum of the non-null amounts (0.0 when every amount is missing)."""
+    return F.coalesce(F.sum(F.col(c).cast(MONEY)), F.lit(0).cast(MONEY)).cast("double")
 
 
 def priority_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
@@ -109,7 +110,7 @@ def user_activity_forecast(spark: SparkSession, base: str) -> DataFrame:
 PRIORITY_REVENUE_FORECAST_SQL = """
 WITH daily AS (
   SELECT o_orderpriority, CAST(o_orderdate AS DATE) AS date,
-         CAST(sum(CAST(o_totalprice AS DECIMAL(20, 2))) AS DOUBLE) AS value
+         CAST(coalesce(sum(CAST(o_totalprice AS DECIMAL(20, 2))), 0) AS DOUBLE) AS value
   FROM orders WHERE o_orderdate IS NOT NULL GROUP BY 1, 2
 ),
 pts AS (
