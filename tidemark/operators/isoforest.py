@@ -53,8 +53,13 @@ def isolation_scores(
     depth_limit = int(np.ceil(np.log2(psi)))
     n_nodes = 2 ** (depth_limit + 1) - 1
 
-    # Row draws per tree: the first psi of a random permutation.
-    sample = np.argsort(rng.random((n_trees, n)), axis=1)[:, :psi]
+    # Row draws per tree: the first psi of a random permutation. When psi is the whole series,
+    # every tree holds every row and the order of rows does not affect the tree.
+    whole = psi == n
+    if whole:
+        sample = np.broadcast_to(np.arange(n)[None, :], (n_trees, n))
+    else:
+        sample = np.argsort(rng.random((n_trees, n)), axis=1)[:, :psi]
     xs = x[sample]  # (trees, psi, features)
 
     # Node arrays are flat: node j of tree i is entry i * n_nodes + j.
@@ -111,6 +116,14 @@ def isolation_scores(
         node = np.where(split_here, 2 * node + 1 + go_right, node)
         active = split_here
 
+    if whole:
+        # Every row was grown into every tree: its leaf is where growth left it.
+        leaf = tree_base + node
+        depth_of = np.floor(np.log2(node + 1.0))
+        path = depth_of + average_path_length(np.take(leaf_size, leaf))
+        mean_path = path.mean(axis=0)
+        return 2.0 ** (-mean_path / average_path_length(np.array([psi]))[0])
+
     # Score every row of x in every tree, one level at a time.
     base = np.broadcast_to(tree_base, (n_trees, n))
     cols_x = [x[:, f][None, :] for f in range(n_feat)]
