@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -116,3 +117,44 @@ def test_float_text_is_python_repr(spark, value):
 
     got = spark.createDataFrame([(value,)], "x double").select(float_text(F.col("x"))).collect()[0][0]
     assert got == repr(value)
+
+
+def test_stream_forecast_refresh_equals_batch(spark, sf001):
+    from tidemark.plans import units
+
+    folder = _split_by_time(os.path.join(sf001, "unit_kpis.parquet"), "loaded_at", 3)
+    feed_dir = tempfile.mkdtemp(prefix="feedbase-", dir="/tmp")
+    os.symlink(folder, os.path.join(feed_dir, "unit_kpis.parquet"))
+    streamed = jobs.stream_forecast_refresh(spark, feed_dir, max_files=1)
+    batch = units.seasonal_forecast(spark, sf001)
+    cols = ["unit_id", "metric", "method", "history_points", "forecast_values", "recent_avg", "trend_direction"]
+    assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
+
+
+def test_incremental_reanalysis_replaces_only_changed_units(spark, sf001):
+    from tidemark.session import table_dir
+
+    first = kpi_store.incremental_reanalysis(spark, sf001, "2024-01-01 00:00:00", "2025-06-30 00:00:00")
+    changed_first = {r["unit_id"] for r in first.collect()}
+    root = table_dir(spark, "incremental_reanalysis", os.path.join(sf001, "unit_kpis.parquet"))
+    store = KeyedStore(spark, f"{root}/bundles", ["unit_id"], "cutoff", buckets=16)
+    before = {r["unit_id"]: r["cutoff"] for r in store.read().collect()}
+    second = kpi_store.incremental_reanalysis(spark, sf001, "2025-06-30 00:00:00", "2025-12-31 00:00:00")
+    changed = {r["unit_id"] for r in second.collect()}
+    after = {r["unit_id"]: r["cutoff"] for r in store.read().collect()}
+    assert changed_first <= set(after)
+    for unit, cutoff in after.items():
+        if unit in changed:
+            assert cutoff.isoformat(" ").startswith("2025-12-31")
+        else:
+            assert cutoff == before[unit]
+    def stored():
+        return {
+            r["unit_id"]: (r["cutoff"], json.loads(r["summary"]), dict(r["forecasts"] or {}))
+            for r in store.read().collect()
+        }
+
+    snapshot = stored()
+    rerun = kpi_store.incremental_reanalysis(spark, sf001, "2025-06-30 00:00:00", "2025-12-31 00:00:00")
+    assert sorted(rerun.collect()) == sorted(second.collect())
+    assert stored() == snapshot
