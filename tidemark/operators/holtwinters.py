@@ -12,9 +12,10 @@ The fit minimises the sum of squared one-step errors over ``a, B, g`` (``0 <= B
 ``0 <= g <= 1 - a``) and the ``m + 2`` initial states ``l[-1], b[-1], s[-m..-1]``.
 
 For fixed smoothing parameters every state, and so every error, is an affine function of the
-initial states. The recursion is therefore run once per candidate on affine coefficient vectors
-(vectorised over many candidates at a time), and the best initial states for each candidate
-follow from the normal equations. The seasonal states are pinned to sum to zero, which removes the
+initial states, and the error filter is time-invariant in state-space form. For each candidate the
+sensitivities to the initial states come from repeated squaring of the transition matrix and the
+data part from an FFT convolution (vectorised over many candidates at a time, with no loop over
+time), and the best initial states follow from the normal equations. The seasonal states are pinned to sum to zero, which removes the
 one direction (level up, all seasons down) that leaves every fitted value unchanged. The three
 parameters are searched on a coarse grid and then refined on shrinking local grids around the
 best candidates. Data are standardised for the search and mapped back exactly afterwards.
@@ -35,9 +36,6 @@ COARSE_FRACTION = [0.0, 0.33, 0.67, 1.0]
 REFINE_ROUNDS = 5
 REFINE_START = 0.15
 REFINE_SHRINK = 0.45
-# Series fitted together in one vectorised search are capped by this many recursion cells
-# (steps x series x candidates x coefficients), which bounds a worker's memory.
-BATCH_CELLS = 6_000_000
 
 
 def _params(cube: np.ndarray) -> np.ndarray:
@@ -101,6 +99,76 @@ def _concentrated(y: np.ndarray, valid: np.ndarray, m: int, params: np.ndarray):
     return sse.reshape(n_series, k), x.reshape(n_series, k, p)
 
 
+def _transition(m: int, params: np.ndarray):
+    """State-space form of the model for ``K`` parameter rows.
+
+    State ``x = (l, b, s_{t}, s_{t-1}, .., s_{t-m+1})``; one step is ``x' = D x + g y`` with
+    ``D = F - g w^T``, where ``w`` reads the one-step forecast ``l + b + s_{t-m+1}`` and
+    ``g = (a, a B, g, 0, ..)`` carries the error. ``D`` does not depend on time.
+    """
+    k = len(params)
+    size = m + 2
+    f = np.zeros((size, size))
+    f[0, 0] = f[0, 1] = f[1, 1] = 1.0
+    f[2, size - 1] = 1.0
+    for j in range(3, size):
+        f[j, j - 1] = 1.0
+    w = np.zeros(size)
+    w[0] = w[1] = w[size - 1] = 1.0
+    g = np.zeros((k, size))
+    g[:, 0] = params[:, 0]
+    g[:, 1] = params[:, 0] * params[:, 1]
+    g[:, 2] = params[:, 2]
+    d = f[None] - g[:, :, None] * w[None, None, :]
+    return d, g, w
+
+
+def _concentrated_fast(y: np.ndarray, m: int, params: np.ndarray):
+    """As :func:`_concentrated` for one complete series, without a loop over time.
+
+    With ``r_t = w^T D^t``, the one-step errors are ``e_t = c_t - r_t x0`` where ``x0`` is the
+    initial state and ``c_t = y_t - sum_{k<t} (r_{t-1-k} g) y_k``: the sensitivities come from
+    repeated squaring of ``D`` and the data part from an FFT convolution, all vectorised over the
+    ``K`` parameter rows. Returns ``sse (K,)`` and the free states ``(K, m+1)`` in the order
+    ``l, b, s_0 .. s_{m-2}`` of :func:`_states`.
+    """
+    n = len(y)
+    k = len(params)
+    size = m + 2
+    d, g, w = _transition(m, params)
+    rows = np.empty((k, n, size))
+    rows[:, 0, :] = w
+    done, power = 1, d
+    with np.errstate(all="ignore"):
+        while done < n:
+            take = min(done, n - done)
+            rows[:, done : done + take, :] = np.matmul(rows[:, :take, :], power)
+            done += take
+            if done < n:
+                power = np.matmul(power, power)
+        impulse = np.matmul(rows, g[:, :, None])[..., 0]
+        length = 1 << int(np.ceil(np.log2(2 * n)))
+        conv = np.fft.irfft(np.fft.rfft(impulse, length) * np.fft.rfft(y, length)[None], length)
+        c = y[None, :] - np.concatenate([np.zeros((k, 1)), conv[:, : n - 1]], axis=1)
+        # Initial state x0 = (l, b, s_{-1}, .., s_{-m}); seasons oldest-first are s_{-m}..s_{-1}
+        # = x0[size-1], .., x0[2]. Free parameters: l, b, and the m - 1 oldest seasons; the
+        # newest season is minus their sum.
+        basis = np.zeros((size, m + 1))
+        basis[0, 0] = basis[1, 1] = 1.0
+        for j in range(m - 1):
+            basis[size - 1 - j, 2 + j] = 1.0
+        basis[2, 2:] = -1.0
+        # Normal equations of min |c + J x|^2 with J = -rows @ basis, without forming J.
+        rows_t = rows.transpose(0, 2, 1)
+        gram = basis.T @ np.matmul(rows_t, rows) @ basis
+        rhs = -(np.matmul(rows_t, c[..., None])[..., 0] @ basis)
+        ridge = 1e-10 * (np.trace(gram, axis1=1, axis2=2)[:, None, None] / (m + 1) + 1.0)
+        x = -np.linalg.solve(gram + ridge * np.eye(m + 1)[None], rhs[..., None])[..., 0]
+        sse = np.maximum(np.sum(c * c, axis=1) + np.sum(x * rhs, axis=1), 0.0)
+    sse = np.where(np.isfinite(sse), sse, np.inf)
+    return sse, x
+
+
 def _states(x: np.ndarray, m: int):
     level0, trend0 = x[0], x[1]
     free = x[2:]
@@ -137,99 +205,64 @@ def run_holt_winters(
     return fitted, forecast
 
 
-def _search(z: np.ndarray, valid: np.ndarray, m: int):
-    """Best ``(cube point, initial states)`` per series of a standardised, left-aligned batch."""
-    n_series = z.shape[0]
+def _search(z: np.ndarray, m: int):
+    """Best ``(cube point, free initial states)`` for one standardised series."""
     cube = np.array(list(itertools.product(COARSE_ALPHA, COARSE_FRACTION, COARSE_FRACTION)))
-    grid = np.broadcast_to(cube, (n_series, *cube.shape))
-    sse, xs = _concentrated(z, valid, m, _params(grid.reshape(-1, 3)).reshape(grid.shape))
-    order = np.argsort(sse, axis=1, kind="stable")
-    rows = np.arange(n_series)
-    first = cube[order[:, 0]]
+    sse, xs = _concentrated_fast(z, m, _params(cube))
+    order = np.argsort(sse, kind="stable")
+    first = cube[order[0]]
     # A second start: the best coarse point not next to the first.
-    far = np.max(np.abs(cube[None, :, :] - first[:, None, :]), axis=2) > 0.2
-    far_sse = np.where(far, sse, np.inf)
-    second = cube[np.argmin(far_sse, axis=1)]
-    best_sse = sse[rows, order[:, 0]].copy()
-    best_cube = first.copy()
-    best_x = xs[rows, order[:, 0]].copy()
-    centres = np.stack([first, second], axis=1)  # (S, 2, 3)
+    far = np.max(np.abs(cube - first[None, :]), axis=1) > 0.2
+    second = cube[int(np.argmin(np.where(far, sse, np.inf)))]
+    best_sse, best_cube, best_x = float(sse[order[0]]), first, xs[order[0]]
+    centres = [first, second]
     offsets = np.array(list(itertools.product((-1.0, 0.0, 1.0), repeat=3)))
     per = len(offsets)
     step = REFINE_START
     for _ in range(REFINE_ROUNDS):
-        cand = np.clip(centres[:, :, None, :] + step * offsets[None, None], 0.0, 1.0)
-        cand = cand.reshape(n_series, -1, 3)
-        s, xs = _concentrated(z, valid, m, _params(cand.reshape(-1, 3)).reshape(cand.shape))
-        s2 = s.reshape(n_series, 2, per)
-        pick = np.argmin(s2, axis=2)  # (S, 2)
-        for j in range(2):
-            idx = j * per + pick[:, j]
-            centres[:, j] = cand[rows, idx]
-            better = s[rows, idx] < best_sse
-            best_sse = np.where(better, s[rows, idx], best_sse)
-            best_cube[better] = cand[rows, idx][better]
-            best_x[better] = xs[rows, idx][better]
+        cand = np.concatenate([np.clip(c[None, :] + step * offsets, 0.0, 1.0) for c in centres])
+        s, xs = _concentrated_fast(z, m, _params(cand))
+        for j in range(len(centres)):
+            i = j * per + int(np.argmin(s[j * per : (j + 1) * per]))
+            centres[j] = cand[i]
+            if s[i] < best_sse:
+                best_sse, best_cube, best_x = float(s[i]), cand[i], xs[i]
         step *= REFINE_SHRINK
     return best_cube, best_x
 
 
-def fit_holt_winters_batch(series: list[np.ndarray], m: int, horizon: int) -> list[dict | None]:
-    """Fit several series with the same season length in one vectorised search.
+def fit_holt_winters(y: np.ndarray, m: int, horizon: int) -> dict | None:
+    """Fit one series (``len(y) >= 2m + 1``, ``m >= 2``); ``None`` when no finite fit exists.
 
-    Each result is as :func:`fit_holt_winters`; ``None`` for a series that is too short, has a
-    non-finite value, or whose fit is not finite.
+    The result holds the smoothing parameters, the initial level, trend and seasons (oldest
+    first), the SSE and residual deviation recomputed by running the model from those states, and
+    the forecast of ``horizon`` steps.
     """
-    out: list[dict | None] = [None] * len(series)
-    ok = [
-        i
-        for i, y in enumerate(series)
-        if m >= 2 and len(y) >= 2 * m + 1 and np.all(np.isfinite(y))
-    ]
-    if not ok:
-        return out
-    ys = [np.asarray(series[i], dtype=np.float64) for i in ok]
-    n = max(len(y) for y in ys)
-    z = np.zeros((len(ys), n))
-    valid = np.zeros((len(ys), n), dtype=bool)
-    mus, sds = [], []
-    for r, y in enumerate(ys):
-        mu = float(y.mean())
-        sd = float(y.std()) or 1.0
-        mus.append(mu)
-        sds.append(sd)
-        z[r, : len(y)] = (y - mu) / sd
-        valid[r, : len(y)] = True
-    best_cube, best_x = _search(z, valid, m)
-    params = _params(best_cube)
-    for r, i in enumerate(ok):
-        y, mu, sd = ys[r], mus[r], sds[r]
-        level0, trend0, season0 = _states(best_x[r], m)
-        alpha, beta, gamma = (float(v) for v in params[r])
-        level0 = mu + sd * level0
-        trend0 = sd * trend0
-        season0 = sd * season0
-        fitted, forecast = run_holt_winters(
-            y, m, alpha, beta, gamma, level0, trend0, season0, horizon
-        )
-        resid = y - fitted
-        sse = float(np.sum(resid * resid))
-        if not (np.all(np.isfinite(forecast)) and math.isfinite(sse)):
-            continue
-        out[i] = {
-            "alpha": alpha,
-            "beta": beta,
-            "gamma": gamma,
-            "initial_level": float(level0),
-            "initial_trend": float(trend0),
-            "initial_season": [float(v) for v in season0],
-            "sse": sse,
-            "sigma": float(np.std(resid)),
-            "forecast": [float(v) for v in forecast],
-        }
-    return out
-
-
-def fit_holt_winters(y: np.ndarray, m: int, horizon: int) -> dict | None:
-    """Fit one series (``len(y) >= 2m + 1``, ``m >= 2``); ``None`` when no finite fit exists."""
-    return fit_holt_winters_batch([np.asarray(y, dtype=np.float64)], m, horizon)[0]
+    y = np.asarray(y, dtype=np.float64)
+    n = len(y)
+    if m < 2 or n < 2 * m + 1 or not np.all(np.isfinite(y)):
+        return None
+    mu = float(y.mean())
+    sd = float(y.std()) or 1.0
+    best_cube, best_x = _search((y - mu) / sd, m)
+    alpha, beta, gamma = (float(v) for v in _params(best_cube[None, :])[0])
+    level0, trend0, season0 = _states(best_x, m)
+    level0 = mu + sd * level0
+    trend0 = sd * trend0
+    season0 = sd * season0
+    fitted, forecast = run_holt_winters(y, m, alpha, beta, gamma, level0, trend0, season0, horizon)
+    resid = y - fitted
+    sse = float(np.sum(resid * resid))
+    if not (np.all(np.isfinite(forecast)) and math.isfinite(sse)):
+        return None
+    return {
+        "alpha": alpha,
+        "beta": beta,
+        "gamma": gamma,
+        "initial_level": float(level0),
+        "initial_trend": float(trend0),
+        "initial_season": [float(v) for v in season0],
+        "sse": sse,
+        "sigma": float(np.std(resid)),
+        "forecast": [float(v) for v in forecast],
+    }
