@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tidemark.functions.labels import iso_date
 from tidemark.functions.numeric import anomaly_direction, rint_round, round_half_even
 from tidemark.operators.fences import iqr_flags
-from tidemark.operators.isoforest import isolation_flags
+from tidemark.operators.isoforest import isolation_flags_many
 from tidemark.operators.partitioning import spread
 from tidemark.operators.windows import score_z
 
@@ -41,23 +41,50 @@ def forest_vote(
 ) -> DataFrame:
     """Add ``flag_iso``: one isolation forest per series on ``(value, residual)``.
 
-    Rows with a null value or residual are neither used nor flagged. The grouped call keeps every
-    input column, so it needs no join back to the series rows.
+    Rows with a null value or residual are neither used nor flagged. Rows stream through
+    ``mapInPandas`` in series order within each partition (the series partitioning is kept, so no
+    exchange is added); complete series are scored together, many small ones in one vectorised
+    call, and an incomplete trailing series waits for the next Arrow batch. Memory is bounded by one
+    batch plus one series, and every input column is kept, so nothing is joined back.
     """
     check_contamination(contamination)
+    series = list(series)
     schema = T.StructType([*scored.schema.fields, T.StructField("flag_iso", T.BooleanType())])
 
-    def vote(pdf: pd.DataFrame) -> pd.DataFrame:
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        codes = pdf.groupby(series, dropna=False, sort=False).ngroup().to_numpy()
         value = pdf["value"].to_numpy(dtype="float64", na_value=np.nan)
         resid = pdf["residual"].to_numpy(dtype="float64", na_value=np.nan)
         ok = np.isfinite(value) & np.isfinite(resid)
         flags = np.zeros(len(pdf), dtype=bool)
-        if ok.sum() >= 2:
-            x = np.column_stack([value[ok], resid[ok]])
-            flags[ok] = isolation_flags(x, contamination, n_trees=n_trees, seed=seed)
+        members, inputs = [], []
+        for code in np.unique(codes):
+            rows = np.flatnonzero((codes == code) & ok)
+            if len(rows) >= 2:
+                members.append(rows)
+                inputs.append(np.column_stack([value[rows], resid[rows]]))
+        for rows, found in zip(members, isolation_flags_many(inputs, contamination, n_trees, seed=seed)):
+            flags[rows] = found
         return pdf.assign(flag_iso=flags)
 
-    return scored.groupBy(*series).applyInPandas(vote, schema)
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if not len(pdf):
+                continue
+            codes = pdf.groupby(series, dropna=False, sort=False).ngroup().to_numpy()
+            last = codes[-1]
+            done = codes != last
+            carry = pdf[~done].reset_index(drop=True)
+            if done.any():
+                yield score(pdf[done].reset_index(drop=True))
+        if carry is not None and len(carry):
+            yield score(carry)
+
+    ordered = scored.sortWithinPartitions(*series, "t")
+    return ordered.mapInPandas(run, schema)
 
 
 def detect_anomalies(

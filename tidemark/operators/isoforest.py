@@ -16,6 +16,8 @@ from __future__ import annotations
 import numpy as np
 
 EULER_GAMMA = 0.5772156649015329
+# Small series scored together are capped at this many (series x tree x row) cells per batch.
+BATCH_CELLS = 2_000_000
 
 
 def average_path_length(k: np.ndarray) -> np.ndarray:
@@ -161,3 +163,125 @@ def isolation_flags(
     scores = isolation_scores(x, n_trees, max_samples, seed)
     cut = np.quantile(scores, 1.0 - contamination)
     return scores > cut
+
+
+def isolation_scores_many(
+    xs: list[np.ndarray], n_trees: int = 200, max_samples: int = 256, seed: int = 42
+) -> list[np.ndarray]:
+    """:func:`isolation_scores` for many small series at once, with identical results.
+
+    Every series must have between 2 and ``max_samples`` rows, so that each of its trees holds the
+    whole series. Trees of all series grow together (indexed by series and tree); each series
+    draws from its own generator, seeded with ``seed``, in the order the single-series version
+    draws, so batching never changes a score.
+    """
+    n_series = len(xs)
+    if n_series == 0:
+        return []
+    sizes = np.array([len(x) for x in xs])
+    if sizes.min() < 2 or sizes.max() > max_samples:
+        raise ValueError("every series needs between 2 and max_samples rows")
+    n_feat = xs[0].shape[1]
+    width_max = int(sizes.max())
+    limits = np.ceil(np.log2(sizes)).astype(int)  # depth limit per series
+    top = int(limits.max())
+    n_nodes = 2 ** (top + 1) - 1
+    rngs = [np.random.default_rng(seed) for _ in range(n_series)]
+    n_groups = n_series * n_trees  # (series, tree) pairs
+
+    data = np.zeros((n_series, width_max, n_feat))
+    valid = np.zeros((n_series, width_max), dtype=bool)
+    for s, x in enumerate(xs):
+        data[s, : len(x)] = x
+        valid[s, : len(x)] = True
+    feats = [np.repeat(data[:, None, :, f], n_trees, axis=1).reshape(n_groups, width_max) for f in range(n_feat)]
+    row_ok = np.repeat(valid[:, None, :], n_trees, axis=1).reshape(n_groups, width_max)
+
+    threshold_leaf_size = np.zeros(n_groups * n_nodes, dtype=np.int64)
+    group_base = (np.arange(n_groups) * n_nodes)[:, None]
+    node = np.zeros((n_groups, width_max), dtype=np.int64)
+    active = row_ok.copy()
+    group_row = np.broadcast_to(np.arange(n_groups)[:, None], (n_groups, width_max))
+    growing = np.ones(n_series, dtype=bool)  # series that may still draw
+
+    for depth in range(top + 1):
+        first = 2**depth - 1
+        width = 2**depth
+        slot = group_row * width + (node - first)
+        flat = slot[active]
+        counts = np.bincount(flat, minlength=n_groups * width)
+        lo = np.full((n_feat, n_groups * width), np.inf)
+        hi = np.full((n_feat, n_groups * width), -np.inf)
+        for f in range(n_feat):
+            vals = feats[f][active]
+            np.minimum.at(lo[f], flat, vals)
+            np.maximum.at(hi[f], flat, vals)
+        varying = hi > lo
+        occupied = counts > 0
+        deep_enough = np.repeat(depth >= limits, n_trees * width)
+        can_split = occupied & (counts > 1) & varying.any(axis=0) & ~deep_enough
+        ids = (group_base + first + np.arange(width)[None, :]).ravel()
+        threshold_leaf_size[ids] = np.where(occupied & ~can_split, counts, 0)
+        per_series = can_split.reshape(n_series, n_trees * width).any(axis=1)
+        growing &= per_series
+        if not growing.any():
+            break
+        keys = np.full((n_feat, n_series, n_trees * width), 2.0)
+        u = np.zeros((n_series, n_trees * width))
+        for s in np.flatnonzero(growing):
+            keys[:, s, :] = rngs[s].random((n_feat, n_trees * width))
+            u[s] = rngs[s].random(n_trees * width)
+        keys = keys.reshape(n_feat, n_groups * width) + np.where(varying, 0.0, 2.0)
+        u = u.reshape(n_groups * width)
+        chosen = np.argmin(keys, axis=0)
+        cols = np.arange(n_groups * width)
+        f_lo = lo[chosen, cols]
+        f_hi = hi[chosen, cols]
+        with np.errstate(invalid="ignore"):
+            cut = np.where(can_split, f_lo + u * (f_hi - f_lo), 0.0)
+        safe_slot = np.where(active, slot, 0)
+        split_here = active & np.take(can_split, safe_slot)
+        f_row = np.take(chosen, safe_slot)
+        v_row = _pick(f_row, feats)
+        go_right = v_row > np.take(cut, safe_slot)
+        node = np.where(split_here, 2 * node + 1 + go_right, node)
+        active = split_here
+
+    depth_of = np.floor(np.log2(node + 1.0))
+    path = depth_of + average_path_length(np.take(threshold_leaf_size, group_base + node))
+    path = path.reshape(n_series, n_trees, width_max).mean(axis=1)
+    out = []
+    for s in range(n_series):
+        c = average_path_length(np.array([sizes[s]]))[0]
+        out.append(2.0 ** (-path[s, : sizes[s]] / c))
+    return out
+
+
+def isolation_flags_many(
+    xs: list[np.ndarray],
+    contamination: float = 0.03,
+    n_trees: int = 200,
+    max_samples: int = 256,
+    seed: int = 42,
+) -> list[np.ndarray]:
+    """:func:`isolation_flags` for many series: small ones scored together, others one by one."""
+    out: list[np.ndarray | None] = [None] * len(xs)
+    small = sorted((i for i, x in enumerate(xs) if 2 <= len(x) <= max_samples), key=lambda i: len(xs[i]))
+    # Batches of similar length (padding stays under a third) and bounded size.
+    batch: list[int] = []
+    for i in small + [None]:
+        if batch and (
+            i is None
+            or len(xs[i]) > 1.33 * len(xs[batch[0]]) + 1
+            or (len(batch) + 1) * n_trees * len(xs[i]) > BATCH_CELLS
+        ):
+            scores = isolation_scores_many([xs[j] for j in batch], n_trees, max_samples, seed)
+            for j, sc in zip(batch, scores):
+                out[j] = sc > np.quantile(sc, 1.0 - contamination)
+            batch = []
+        if i is not None:
+            batch.append(i)
+    for i, x in enumerate(xs):
+        if out[i] is None:
+            out[i] = isolation_flags(x, contamination, n_trees, max_samples, seed)
+    return out
