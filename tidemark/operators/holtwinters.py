@@ -47,6 +47,9 @@ def _params(cube: np.ndarray) -> np.ndarray:
 def _concentrated(y: np.ndarray, valid: np.ndarray, m: int, params: np.ndarray):
     """For each series and parameter row, the least-squares initial states and the SSE.
 
+    This is the plain recursion over time, kept as an independent statement of the objective
+    that :func:`_concentrated_fast` (used by the search) is checked against.
+
     ``y`` and ``valid`` are ``(S, N)``: series left-aligned, ``valid`` false past each series'
     end (those steps neither update the state nor count). ``params`` is ``(S, K, 3)``. Coefficient
     index 0 carries the data; indices 1..m+1 are the free states ``l, b, s_0 .. s_{m-2}`` with
