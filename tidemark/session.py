@@ -48,12 +48,6 @@ def table_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{storage_root(spark)}/tidemark/{job}/{digest}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext at ``spark.checkpoint.dir`` so ``DataFrame.checkpoint`` works."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(storage_root(spark) + "/rdd-checkpoints")
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job's written outputs (never reused, never cleared)."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
