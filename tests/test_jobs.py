@@ -219,3 +219,36 @@ def test_kpi_tiles_text(spark, sf001):
             assert r.value_text == f"{r.last_value:,.2f}"
         arrow = {"up": "▲", "down": "▼", "flat": "▬"}[r.trend_direction]
         assert r.delta_text.startswith(arrow + " ") and r.delta_text.endswith("% forecast")
+
+
+def test_region_revenue_series_and_methods(spark, sf001):
+    fc = orders.region_daily_forecast(spark, sf001).toPandas().set_index("region")
+    daily = duckdb_frame(
+        sf001,
+        """
+WITH cur AS (
+  SELECT * FROM shop_orders
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1
+),
+c AS (
+  SELECT o.*, CASE WHEN s.shop_id IS NULL OR s.region IS NULL OR trim(s.region) = '' THEN 'unknown'
+                   ELSE lower(trim(s.region)) END AS region
+  FROM cur o LEFT JOIN shops s USING (shop_id)
+  WHERE coalesce(lower(trim(o.status)) IN ('paid', 'partially_refunded'), false)
+)
+SELECT region, CAST(ordered_at AS DATE) AS day,
+       CAST(coalesce(sum(CAST(amount AS DECIMAL(20, 2))), 0) AS DOUBLE) AS revenue
+FROM c GROUP BY 1, 2""",
+    )
+    assert set(fc.index) == set(daily.region)
+    for region, grp in daily.groupby("region"):
+        y = grp.sort_values("day").revenue.to_numpy()
+        row = fc.loc[region]
+        assert row.history_points == len(y)
+        assert row.recent_avg == pytest.approx(round(y[-7:].mean(), 2), abs=0.006)
+        if len(y) >= 15:
+            assert row.method == "holt_winters"
+        else:
+            slope, intercept = np.polyfit(np.arange(len(y)), y, 1) if len(y) > 1 else (0.0, y[0])
+            expected = intercept + slope * np.arange(len(y), len(y) + 14)
+            assert np.allclose(row.forecast_values, np.round(expected, 2), atol=0.011)
