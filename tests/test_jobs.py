@@ -252,3 +252,30 @@ FROM c GROUP BY 1, 2""",
             slope, intercept = np.polyfit(np.arange(len(y)), y, 1) if len(y) > 1 else (0.0, y[0])
             expected = intercept + slope * np.arange(len(y), len(y) + 14)
             assert np.allclose(row.forecast_values, np.round(expected, 2), atol=0.011)
+
+
+def test_digest_lists_each_anomaly(spark, sf001):
+    digests = units.metric_digest(spark, sf001).collect()
+    flagged = units.flagged_anomalies(spark, sf001).toPandas()
+    assert digests
+    for r in digests:
+        lines = [ln for ln in r["digest"].split("\n") if ln.strip().startswith("- ")]
+        mine = flagged[(flagged.unit_id == r["unit_id"]) & (flagged.metric == r["metric"])]
+        assert r["anomalies_found"] == len(mine) == len(lines)
+        assert r["digest"].startswith(f"[{r['metric']}]")
+        if not len(mine):
+            assert "(no anomalies)" in r["digest"]
+
+
+def test_dated_forecast_follows_the_last_date(spark, sf001):
+    import datetime
+
+    dated = units.dated_forecast(spark, sf001).toPandas()
+    docs = units.unit_forecast(spark, sf001).toPandas().set_index(["unit_id", "metric"])
+    assert len(dated) == 14 * len(docs)
+    for r in dated.itertuples():
+        doc = docs.loc[(r.unit_id, r.metric)]
+        assert r.date == doc.last_date + datetime.timedelta(days=int(r.step))
+        assert r.forecast == doc.forecast_values[r.step - 1]
+        assert r.lower_95 == doc.lower_bound_95[r.step - 1]
+        assert r.method == doc.method
