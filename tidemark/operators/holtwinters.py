@@ -36,6 +36,9 @@ COARSE_FRACTION = [0.0, 0.33, 0.67, 1.0]
 REFINE_ROUNDS = 5
 REFINE_START = 0.15
 REFINE_SHRINK = 0.45
+# Series searched together are capped at about this many (series x candidate x step x state)
+# cells, which bounds a worker's memory.
+BATCH_CELLS = 8_000_000
 
 
 def _params(cube: np.ndarray) -> np.ndarray:
@@ -127,19 +130,25 @@ def _transition(m: int, params: np.ndarray):
 
 
 def _concentrated_fast(y: np.ndarray, m: int, params: np.ndarray):
-    """As :func:`_concentrated` for one complete series, without a loop over time.
+    """As :func:`_concentrated` for complete series of one length, without a loop over time.
 
-    With ``r_t = w^T D^t``, the one-step errors are ``e_t = c_t - r_t x0`` where ``x0`` is the
-    initial state and ``c_t = y_t - sum_{k<t} (r_{t-1-k} g) y_k``: the sensitivities come from
-    repeated squaring of ``D`` and the data part from an FFT convolution, all vectorised over the
-    ``K`` parameter rows. Returns ``sse (K,)`` and the free states ``(K, m+1)`` in the order
-    ``l, b, s_0 .. s_{m-2}`` of :func:`_states`.
+    ``y`` is ``(S, n)`` (or ``(n,)``) and ``params`` ``(S, K, 3)`` (or ``(K, 3)``). With
+    ``r_t = w^T D^t``, the one-step errors are ``e_t = c_t - r_t x0`` where ``x0`` is the initial
+    state and ``c_t = y_t - sum_{k<t} (r_{t-1-k} g) y_k``: the sensitivities come from repeated
+    squaring of ``D`` and the data part from an FFT convolution, vectorised over all series and
+    parameter rows. Returns ``sse`` and the free states (order ``l, b, s_0 .. s_{m-2}`` of
+    :func:`_states`), shaped like the inputs' leading axes.
     """
-    n = len(y)
-    k = len(params)
+    single = y.ndim == 1
+    if single:
+        y, params = y[None], params[None]
+    n_series, n = y.shape
+    k = params.shape[1]
     size = m + 2
-    d, g, w = _transition(m, params)
-    rows = np.empty((k, n, size))
+    flat_params = params.reshape(n_series * k, 3)
+    d, g, w = _transition(m, flat_params)
+    groups = n_series * k
+    rows = np.empty((groups, n, size))
     rows[:, 0, :] = w
     done, power = 1, d
     with np.errstate(all="ignore"):
@@ -149,10 +158,12 @@ def _concentrated_fast(y: np.ndarray, m: int, params: np.ndarray):
             done += take
             if done < n:
                 power = np.matmul(power, power)
-        impulse = np.matmul(rows, g[:, :, None])[..., 0]
+        impulse = np.matmul(rows, g[:, :, None])[..., 0].reshape(n_series, k, n)
         length = 1 << int(np.ceil(np.log2(2 * n)))
-        conv = np.fft.irfft(np.fft.rfft(impulse, length) * np.fft.rfft(y, length)[None], length)
-        c = y[None, :] - np.concatenate([np.zeros((k, 1)), conv[:, : n - 1]], axis=1)
+        spectrum = np.fft.rfft(impulse, length) * np.fft.rfft(y, length)[:, None, :]
+        conv = np.fft.irfft(spectrum, length).reshape(groups, length)
+        data = np.repeat(y, k, axis=0)
+        c = data - np.concatenate([np.zeros((groups, 1)), conv[:, : n - 1]], axis=1)
         # Initial state x0 = (l, b, s_{-1}, .., s_{-m}); seasons oldest-first are s_{-m}..s_{-1}
         # = x0[size-1], .., x0[2]. Free parameters: l, b, and the m - 1 oldest seasons; the
         # newest season is minus their sum.
@@ -168,7 +179,10 @@ def _concentrated_fast(y: np.ndarray, m: int, params: np.ndarray):
         ridge = 1e-10 * (np.trace(gram, axis1=1, axis2=2)[:, None, None] / (m + 1) + 1.0)
         x = -np.linalg.solve(gram + ridge * np.eye(m + 1)[None], rhs[..., None])[..., 0]
         sse = np.maximum(np.sum(c * c, axis=1) + np.sum(x * rhs, axis=1), 0.0)
-    sse = np.where(np.isfinite(sse), sse, np.inf)
+    sse = np.where(np.isfinite(sse), sse, np.inf).reshape(n_series, k)
+    x = x.reshape(n_series, k, m + 1)
+    if single:
+        return sse[0], x[0]
     return sse, x
 
 
@@ -209,47 +223,46 @@ def run_holt_winters(
 
 
 def _search(z: np.ndarray, m: int):
-    """Best ``(cube point, free initial states)`` for one standardised series."""
+    """Best ``(cube point, free initial states)`` per row of ``z`` (standardised series of one
+    length, shape ``(S, n)``), searched together."""
+    n_series = z.shape[0]
+    rows = np.arange(n_series)
     cube = np.array(list(itertools.product(COARSE_ALPHA, COARSE_FRACTION, COARSE_FRACTION)))
-    sse, xs = _concentrated_fast(z, m, _params(cube))
-    order = np.argsort(sse, kind="stable")
-    first = cube[order[0]]
+    grid = np.broadcast_to(_params(cube), (n_series, len(cube), 3))
+    sse, xs = _concentrated_fast(z, m, np.ascontiguousarray(grid))
+    order = np.argsort(sse, axis=1, kind="stable")
+    first = cube[order[:, 0]]
     # A second start: the best coarse point not next to the first.
-    far = np.max(np.abs(cube - first[None, :]), axis=1) > 0.2
-    second = cube[int(np.argmin(np.where(far, sse, np.inf)))]
-    best_sse, best_cube, best_x = float(sse[order[0]]), first, xs[order[0]]
-    centres = [first, second]
+    far = np.max(np.abs(cube[None, :, :] - first[:, None, :]), axis=2) > 0.2
+    second = cube[np.argmin(np.where(far, sse, np.inf), axis=1)]
+    best_sse = sse[rows, order[:, 0]].copy()
+    best_cube = first.copy()
+    best_x = xs[rows, order[:, 0]].copy()
+    centres = np.stack([first, second], axis=1)  # (S, 2, 3)
     offsets = np.array(list(itertools.product((-1.0, 0.0, 1.0), repeat=3)))
     per = len(offsets)
     step = REFINE_START
     for _ in range(REFINE_ROUNDS):
-        cand = np.concatenate([np.clip(c[None, :] + step * offsets, 0.0, 1.0) for c in centres])
-        s, xs = _concentrated_fast(z, m, _params(cand))
-        for j in range(len(centres)):
-            i = j * per + int(np.argmin(s[j * per : (j + 1) * per]))
-            centres[j] = cand[i]
-            if s[i] < best_sse:
-                best_sse, best_cube, best_x = float(s[i]), cand[i], xs[i]
+        cand = np.clip(centres[:, :, None, :] + step * offsets[None, None], 0.0, 1.0)
+        cand = cand.reshape(n_series, 2 * per, 3)
+        s, xs = _concentrated_fast(z, m, _params(cand.reshape(-1, 3)).reshape(cand.shape))
+        for j in range(2):
+            idx = j * per + np.argmin(s[:, j * per : (j + 1) * per], axis=1)
+            centres[:, j] = cand[rows, idx]
+            better = s[rows, idx] < best_sse
+            best_sse = np.where(better, s[rows, idx], best_sse)
+            best_cube[better] = cand[rows, idx][better]
+            best_x[better] = xs[rows, idx][better]
         step *= REFINE_SHRINK
     return best_cube, best_x
 
 
-def fit_holt_winters(y: np.ndarray, m: int, horizon: int) -> dict | None:
-    """Fit one series (``len(y) >= 2m + 1``, ``m >= 2``); ``None`` when no finite fit exists.
-
-    The result holds the smoothing parameters, the initial level, trend and seasons (oldest
-    first), the SSE and residual deviation recomputed by running the model from those states, and
-    the forecast of ``horizon`` steps.
-    """
-    y = np.asarray(y, dtype=np.float64)
-    n = len(y)
-    if m < 2 or n < 2 * m + 1 or not np.all(np.isfinite(y)):
-        return None
+def _finish(y: np.ndarray, m: int, horizon: int, cube: np.ndarray, x: np.ndarray) -> dict | None:
+    """Map a search result back to the data's scale and run the model from it."""
     mu = float(y.mean())
     sd = float(y.std()) or 1.0
-    best_cube, best_x = _search((y - mu) / sd, m)
-    alpha, beta, gamma = (float(v) for v in _params(best_cube[None, :])[0])
-    level0, trend0, season0 = _states(best_x, m)
+    alpha, beta, gamma = (float(v) for v in _params(cube[None, :])[0])
+    level0, trend0, season0 = _states(x, m)
     level0 = mu + sd * level0
     trend0 = sd * trend0
     season0 = sd * season0
@@ -269,3 +282,41 @@ def fit_holt_winters(y: np.ndarray, m: int, horizon: int) -> dict | None:
         "sigma": float(np.std(resid)),
         "forecast": [float(v) for v in forecast],
     }
+
+
+def _fittable(y: np.ndarray, m: int) -> bool:
+    return m >= 2 and len(y) >= 2 * m + 1 and bool(np.all(np.isfinite(y)))
+
+
+def fit_holt_winters_many(series: list[np.ndarray], m: int, horizon: int) -> list[dict | None]:
+    """:func:`fit_holt_winters` for many series with one season length and horizon.
+
+    Series of equal length are searched together (in groups of bounded size), which gives the
+    same fits as one at a time while sharing the per-pass work.
+    """
+    out: list[dict | None] = [None] * len(series)
+    by_length: dict[int, list[int]] = {}
+    for i, y in enumerate(series):
+        y = np.asarray(y, dtype=np.float64)
+        if _fittable(y, m):
+            by_length.setdefault(len(y), []).append(i)
+    for n, members in by_length.items():
+        chunk = max(1, BATCH_CELLS // (n * (m + 2) * 64))
+        for start in range(0, len(members), chunk):
+            part = members[start : start + chunk]
+            ys = [np.asarray(series[i], dtype=np.float64) for i in part]
+            z = np.stack([(y - y.mean()) / (float(y.std()) or 1.0) for y in ys])
+            cubes, xs = _search(z, m)
+            for r, i in enumerate(part):
+                out[i] = _finish(ys[r], m, horizon, cubes[r], xs[r])
+    return out
+
+
+def fit_holt_winters(y: np.ndarray, m: int, horizon: int) -> dict | None:
+    """Fit one series (``len(y) >= 2m + 1``, ``m >= 2``); ``None`` when no finite fit exists.
+
+    The result holds the smoothing parameters, the initial level, trend and seasons (oldest
+    first), the SSE and residual deviation recomputed by running the model from those states, and
+    the forecast of ``horizon`` steps.
+    """
+    return fit_holt_winters_many([y], m, horizon)[0]
