@@ -158,3 +158,18 @@ def test_incremental_reanalysis_replaces_only_changed_units(spark, sf001):
     rerun = kpi_store.incremental_reanalysis(spark, sf001, "2025-06-30 00:00:00", "2025-12-31 00:00:00")
     assert sorted(rerun.collect()) == sorted(second.collect())
     assert stored() == snapshot
+
+
+def test_metrics_csv_round_trip(spark, odd):
+    from tidemark.sources.csv_files import read_metrics_csv, write_metrics_csv
+    from tidemark.sources.kpis import current_figures, read_unit_kpis
+
+    current = current_figures(read_unit_kpis(spark, odd)).drop("loaded_at", "source")
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-", dir="/tmp"), "metrics")
+    write_metrics_csv(current, out, keys=["unit_id"])
+    back = read_metrics_csv(spark, out, schema=current.schema)
+    # Rows are compared as text: churn rates hold NaN, which never equals itself.
+    assert sorted(map(str, back.collect())) == sorted(map(str, current.collect()))
+    inferred = read_metrics_csv(spark, out)
+    assert dict(inferred.dtypes)["date"] == "date"
+    assert dict(inferred.dtypes)["revenue"] == "double"
