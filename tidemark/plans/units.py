@@ -311,40 +311,45 @@ def deterministic_run(spark: SparkSession, base: str, horizon: int = HORIZON) ->
     """The unnarrated run: writes dated forecasts, flagged anomalies and a text digest per series,
     and returns the per-series results (method, trend, change, forecast mean, anomaly count).
 
-    The forecast documents are written first and read back, and the scored rows are kept in
-    memory (spilling to disk) while the anomaly list, counts and digests are derived from them, so
-    no model is fitted twice.
+    The series rows are kept (spilling to disk) for the run, the forecast documents are written
+    first and read back, and the scored rows are kept while the anomaly list, counts and digests
+    are derived from them, so the feed is merged once and no model is fitted twice.
     """
-    long = _long(spark, base)
-    fc = forecast.seasonal_forecast(long, SERIES, horizon, SEASON, partitioned=True)
-    fc = write_outputs(spark, "deterministic_run", {"forecasts": fc})["forecasts"]
-    scored = anom.detect_anomalies(
-        long, SERIES, WINDOW, Z_THRESH, CONTAMINATION, partitioned=True
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    long = _long(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        anomalous = scored.where(F.col("is_anomaly"))
-        counts = scored.groupBy(*SERIES).agg(F.count_if("is_anomaly").alias("anomalies_found"))
-        results = forecast.join_series(fc, counts, SERIES, "left").select(
-            *SERIES,
-            "method",
-            "history_points",
-            "trend_direction",
-            "pct_change_vs_recent",
-            "forecast_avg",
-            F.coalesce("anomalies_found", F.lit(0)).cast("bigint").alias("anomalies_found"),
-        )
-        written = write_outputs(
-            spark,
-            "deterministic_run",
-            {
-                "dated_forecasts": forecast.dated_forecast(fc, SERIES),
-                "anomalies": anom.flagged_anomalies(anomalous, SERIES),
-                "digest": report.metric_digest(fc, anomalous, SERIES),
-                "results": results,
-            },
-        )
+        fc = forecast.seasonal_forecast(long, SERIES, horizon, SEASON, partitioned=True)
+        fc = write_outputs(spark, "deterministic_run", {"forecasts": fc})["forecasts"]
+        scored = anom.detect_anomalies(
+            long, SERIES, WINDOW, Z_THRESH, CONTAMINATION, partitioned=True
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            anomalous = scored.where(F.col("is_anomaly"))
+            counts = scored.groupBy(*SERIES).agg(
+                F.count_if("is_anomaly").alias("anomalies_found")
+            )
+            results = forecast.join_series(fc, counts, SERIES, "left").select(
+                *SERIES,
+                "method",
+                "history_points",
+                "trend_direction",
+                "pct_change_vs_recent",
+                "forecast_avg",
+                F.coalesce("anomalies_found", F.lit(0)).cast("bigint").alias("anomalies_found"),
+            )
+            written = write_outputs(
+                spark,
+                "deterministic_run",
+                {
+                    "dated_forecasts": forecast.dated_forecast(fc, SERIES),
+                    "anomalies": anom.flagged_anomalies(anomalous, SERIES),
+                    "digest": report.metric_digest(fc, anomalous, SERIES),
+                    "results": results,
+                },
+            )
+        finally:
+            scored.unpersist()
     finally:
-        scored.unpersist()
+        long.unpersist()
     return written["results"]
 
 
