@@ -135,12 +135,17 @@ def test_customer_spend_lines_match_numpy(spark, sf001):
     fc = orders.customer_spend_forecast(spark, sf001).toPandas().set_index("customer_id")
     daily = duckdb_frame(
         sf001,
-        orders.SHOP_DAILY_ROLLUP_SQL.replace("SELECT shop_id, day AS date", "SELECT shop_id, day AS date")
-        .split("SELECT shop_id, day AS date")[0]
-        + """
-SELECT customer_id, day,
+        """
+WITH cur AS (
+  SELECT * FROM shop_orders
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1
+)
+SELECT customer_id, CAST(ordered_at AS DATE) AS day,
        CAST(coalesce(sum(CAST(amount AS DECIMAL(20, 2))), 0) AS DOUBLE) AS spend
-FROM d WHERE counts AND customer_id IS NOT NULL GROUP BY 1, 2""",
+FROM cur
+WHERE customer_id IS NOT NULL
+  AND coalesce(lower(trim(status)) IN ('paid', 'partially_refunded'), false)
+GROUP BY 1, 2""",
     )
     checked = 0
     for cid, grp in daily.groupby("customer_id"):
