@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import round_half_even
-from tidemark.operators.inject import STANDARD_INJECTIONS, LevelShift, Spike
+from tidemark.operators.inject import STANDARD_INJECTIONS
 
 TWO_POW_53 = float(2**53)
 
@@ -126,14 +126,3 @@ def injection_label_rows(
         F.col("_l.metric").alias("metric"),
         F.col("_l.kind").alias("kind"),
     )
-
-
-__all__ = [
-    "LevelShift",
-    "Spike",
-    "inject_wide",
-    "injection_label_rows",
-    "normal_noise",
-    "round_counts",
-    "synthetic_metrics",
-]
