@@ -34,7 +34,7 @@ def labelled_metrics(
     Injections apply before the count metrics are rounded, as they would to raw figures.
     """
     raw = generate(shops, "shop_id", n_days, start, seed, unrounded=True)
-    metrics = round_counts(inject_wide(raw, "shop_id", n_days)).drop("t")
+    metrics = round_counts(inject_wide(raw, n_days)).drop("t")
     labels = injection_label_rows(shops, "shop_id", n_days, start)
     return metrics, labels
 

@@ -92,7 +92,7 @@ def round_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def inject_wide(df: DataFrame, key: str, n_days: int, injections=STANDARD_INJECTIONS) -> DataFrame:
+def inject_wide(df: DataFrame, n_days: int, injections=STANDARD_INJECTIONS) -> DataFrame:
     """Apply injections to a wide generated table (positions ``t`` of ``n_days`` days)."""
     n = F.lit(n_days)
     out = df
