@@ -113,9 +113,10 @@ def trigram_query(pattern: str) -> Query:
 
 def trigram_postings(docs: DataFrame, trigrams: Sequence[str]) -> DataFrame:
     """``trigram, doc_id`` for each of ``trigrams`` that a document's lower-cased text holds."""
-    lower = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(lower, F.lit(t)), F.lit(t)) for t in trigrams]))
-    return docs.select("doc_id", held.alias("held")).select(F.explode("held").alias("trigram"), "doc_id")
+    # Lower-cased in a step of its own: inside the list it would be done once for each trigram.
+    lower = docs.select("doc_id", F.lower("text").alias("lower"))
+    held = F.array_compact(F.array(*[F.when(F.contains("lower", F.lit(t)), F.lit(t)) for t in trigrams]))
+    return lower.select("doc_id", held.alias("held")).select(F.explode("held").alias("trigram"), "doc_id")
 
 
 def candidates(postings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
