@@ -26,10 +26,10 @@ from tidemark.sources.tables import read_table
 WINDOW = 13
 ROUNDS = 3
 # Words that one step of a task works on, unless a single document has more.
-STEP_WORDS = 1_000_000
+STEP_WORDS = 500_000
 
 _FILED = "bucket int, symbol array<bigint>, doc array<bigint>, tag array<int>, at array<int>, n array<int>, checks array<int>"
-_HITS = "doc_id bigint, tag int, spans array<int>"
+_HITS = "doc_id bigint, tag int, at int, n int"
 
 
 def _begins(*columns: np.ndarray) -> np.ndarray:
@@ -150,7 +150,7 @@ def _filed(docs: list[tuple[int, int, np.ndarray]], buckets: int) -> pa.RecordBa
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """The spans of windows in one bucket that a smaller document has too, by document."""
+    """Runs of windows in one bucket that a smaller document has too."""
     settled = pc.equal(pc.list_value_length(table["symbol"]), 0)
     open_, done = table.filter(pc.invert(settled)), table.filter(settled)
     flat = lambda t, c: pc.list_flatten(t[c]).to_numpy()
@@ -162,22 +162,18 @@ def _compare(table: pa.Table) -> pa.Table:
     step = np.arange(len(each)) - np.repeat(np.cumsum(n[shared]) - n[shared], n[shared])
     key = mix(symbol[each].view(np.uint64)) + checks[first[each] + step].view(np.uint32)
     hit = _later(key, doc[each]) if len(each) else np.zeros(0, bool)
-    doc = np.concatenate([doc[each][hit], flat(done, "doc")])
-    tag = np.concatenate([tag[each][hit], flat(done, "tag")])
-    at = np.concatenate([(at[each] + step)[hit], flat(done, "at")])
-    n = np.concatenate([np.ones(hit.sum(), np.int32), flat(done, "n")])
+    doc, tag, at = doc[each][hit], tag[each][hit], (at[each] + step)[hit]
     order = np.lexsort((at, tag, doc))
-    doc, tag, spans = doc[order], tag[order], np.stack([at[order], n[order]], 1).astype(np.int32).ravel()
-    begin = _begins(doc, tag)
-    offsets = np.append(begin, len(doc)) * 2
-    return pa.table({"doc_id": doc[begin], "tag": pa.array(tag[begin], pa.int32()), "spans": _lists(offsets, spans)})
+    doc, tag, at = doc[order], tag[order], at[order]
+    begin, length = _runs(at, doc, tag)
+    found = {"doc": doc[begin], "tag": tag[begin], "at": at[begin].astype(np.int32), "n": length.astype(np.int32)}
+    return pa.table({c: np.concatenate([x, flat(done, c)]) for c, x in found.items()}).rename_columns(["doc_id", "tag", "at", "n"])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, tag, spans``: windows that start in a document with a smaller id too.
+    """``doc_id, tag, at, n``: windows that start in a document with a smaller id too.
 
-    ``spans`` alternates the number of a window's first word with how many windows follow on from
-    there; ``tag`` is the hash of the text and tells apart rows that share a ``doc_id``.
+    ``n`` consecutive windows start at the words from ``at`` on; ``tag`` is the hash of the text and tells apart rows that share a ``doc_id``.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -205,9 +201,9 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     for text, found in zip(texts, spans):
         words = (text.as_py() or "").encode("utf-8").split()
         removed = bytearray(len(words))
-        for part in found.as_py() or []:
-            for at, n in zip(part[::2], part[1::2]):
-                removed[at : at + n + WINDOW - 1] = b"\1" * (n + WINDOW - 1)
+        for run in found.as_py() or []:
+            length = run["n"] + WINDOW - 1
+            removed[run["at"] : run["at"] + length] = b"\1" * length
         kept = b" ".join(w for w, r in zip(words, removed) if not r)
         out.append({"n_words": len(words), "n_removed": sum(removed), "kept": kept.decode("utf-8")})
     return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))
@@ -223,7 +219,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     bound_batches(docs.sparkSession)
-    hits = repeated_spans(docs).groupBy("doc_id", "tag").agg(F.collect_list("spans").alias("spans"))
+    hits = repeated_spans(docs).groupBy("doc_id", "tag").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
     rows = docs.select("doc_id", F.hash("text").alias("tag"), "text")
     cut = F.arrow_udf(_cut, "struct<n_words:bigint,n_removed:bigint,kept:string>")("text", "spans")
     return rows.join(hits.hint("shuffle_hash"), ["doc_id", "tag"], "left").select("doc_id", cut.alias("c")).select("doc_id", "c.*")
