@@ -97,7 +97,10 @@ def votes(text: str, span: tuple[int, int, int], starts: dict[int, list[int]]) -
     kind, start, end = span
     value, before = text[start:end], text[max(0, start - _NEAR) : start]
     digits = _digits(value)
-    checked = {0: value.rpartition(".")[2].isalpha(), 1: digits[0] != "0", 2: _luhn(digits), 3: len(set(digits)) > 3}[kind]
+    checked = [
+        lambda: re.search(r"[A-Za-z]{2}[)\]]?$", value) is not None, lambda: digits[0] != "0",
+        lambda: _luhn(digits), lambda: len(set(digits)) > 3,
+    ][kind]()
     cue = 1 if _CUES[KINDS[kind]].search(before) else 0 if _HARMLESS.search(before) else 2
     joined = (start and text[start - 1] in "#$€£/=_") or text[end : end + 1] in ("%", "/", "_", "=")
     near = any(bisect_left(s, start - _NEIGHBOUR) < bisect_left(s, start + _NEIGHBOUR) for k, s in starts.items() if k != kind)
