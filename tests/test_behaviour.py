@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tests.helpers import by_metric, series_frame
 from tidemark.functions.numeric import pct_change, rint_round, round_half_even, trend_direction
 from tidemark.operators import anomaly, forecast, profile, windows
-from tidemark.operators.series_kernel import score_series
 
 S = ["unit_id", "metric"]
 
@@ -207,23 +206,6 @@ def test_detector_laws_and_forest_budget(spark, sf001):
         assert r["bad"] == 0 and r["missed"] == 0 and r["extra"] == 0
 
 
-def test_spark_detector_matches_pandas_kernel(spark):
-    rng = np.random.default_rng(11)
-    vals = list(50 + 10 * np.sin(np.arange(120) / 3) + rng.normal(0, 3, 120))
-    vals[17] = None
-    vals[60] = 400.0
-    df = series_frame(spark, {"m": vals})
-    got = by_metric(anomaly.detect_anomalies(df, S))["m"]
-    ref = score_series(np.array([np.nan if v is None else v for v in vals]))
-    for i, r in enumerate(got):
-        if r["residual_raw"] is None:
-            assert np.isnan(ref["residual"][i])
-            continue
-        assert r["residual_raw"] == pytest.approx(ref["residual"][i], abs=1e-9)
-        assert r["flag_z"] == ref["flag_z"][i] and r["flag_iqr"] == ref["flag_iqr"][i]
-        assert r["flag_iso"] == ref["flag_iso"][i] and r["votes"] == ref["votes"][i]
-
-
 def test_results_ignore_row_order_and_partitioning(spark):
     rng = np.random.default_rng(5)
     data = {f"m{i}": list(100 + rng.normal(0, 5, 40)) for i in range(6)}

@@ -264,12 +264,11 @@ def test_digest_lists_each_anomaly(spark, sf001):
     flagged = units.flagged_anomalies(spark, sf001).toPandas()
     assert digests
     for r in digests:
-        lines = [ln for ln in r["digest"].split("\n") if ln.strip().startswith("- ")]
+        heading, *lines = r["digest"].split("\n")
         mine = flagged[(flagged.unit_id == r["unit_id"]) & (flagged.metric == r["metric"])]
         assert r["anomalies_found"] == len(mine) == len(lines)
-        assert r["digest"].startswith(f"[{r['metric']}]")
-        if not len(mine):
-            assert "(no anomalies)" in r["digest"]
+        assert heading.startswith(f"unit_id {r['unit_id']}, ") and heading.endswith(f" {len(mine)} unusual days")
+        assert [ln[2:12] for ln in lines] == sorted(mine.date)
 
 
 def test_dated_forecast_follows_the_last_date(spark, sf001):

@@ -1,31 +1 @@
 """Column expressions: rounding rules, percent change, trend and display labels."""
-
-from tidemark.functions.labels import delta_text, iso_date, metric_label, thousands, trend_arrow
-from tidemark.functions.numeric import (
-    anomaly_direction,
-    mean_of_array,
-    nan_to_null,
-    pct_change,
-    rint_round,
-    round_array,
-    round_half_even,
-    trend_direction,
-    zero_sign,
-)
-
-__all__ = [
-    "anomaly_direction",
-    "delta_text",
-    "iso_date",
-    "mean_of_array",
-    "metric_label",
-    "nan_to_null",
-    "pct_change",
-    "rint_round",
-    "round_array",
-    "round_half_even",
-    "thousands",
-    "trend_arrow",
-    "trend_direction",
-    "zero_sign",
-]

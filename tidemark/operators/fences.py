@@ -28,35 +28,26 @@ def iqr_fences(resid: DataFrame, series: Sequence[str]) -> DataFrame:
     return out.select(*series, *_fences(F.col("_q")))
 
 
-EXACT_UP_TO = 10_000
+def sorted_iqr_fences(resid: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The same fences for series of any length, from residuals numbered in value order.
 
-
-def approx_iqr_fences(
-    resid: DataFrame, series: Sequence[str], accuracy: int = 10000, exact_up_to: int = EXACT_UP_TO
-) -> DataFrame:
-    """Fences from quartiles that are exact for series of up to ``exact_up_to`` residuals and
-    approximate (Greenwald-Khanna sketches, bounded memory) beyond.
-
-    A sketch returns an observed value whose rank is within ``n / accuracy`` of the target, so for
-    long series each quartile lies between the exact quantiles one percentage point either side;
-    for short series only interpolation guarantees that, and buffering their values is cheap.
-    Series without a non-null residual are left out.
+    The numbering sorts, and a sort spills to disk, so no series has to fit in memory. Each
+    quartile is interpolated between its two neighbours. Series without a non-null residual are
+    left out.
     """
-    present = resid.where(F.col("residual").isNotNull()).withColumn(
-        "_k", F.count(F.lit(1)).over(Window.partitionBy(*series))
-    )
-    probs = F.array(F.lit(0.25), F.lit(0.75))
-    short = (
-        present.where(F.col("_k") <= exact_up_to)
-        .groupBy(*series)
-        .agg(F.percentile(F.col("residual"), probs).alias("_q"))
+    by = Window.partitionBy(*series)
+    place = F.row_number().over(by.orderBy("residual")) - 1
+    placed = resid.where(F.col("residual").isNotNull()).select(
+        *series, "residual", place.alias("_at"), F.count(F.lit(1)).over(by).alias("_n")
     )
-    long = (
-        present.where(F.col("_k") > exact_up_to)
-        .groupBy(*series)
-        .agg(F.percentile_approx(F.col("residual"), probs, accuracy).cast("array<double>").alias("_q"))
-    )
-    return short.unionByName(long).select(*series, *_fences(F.col("_q")))
+
+    def quartile(share: float):
+        target = (F.col("_n") - 1) * F.lit(share)
+        weight = F.greatest(F.lit(0.0), 1 - F.abs(F.col("_at") - target))
+        return F.sum(F.when(weight > 0, F.col("residual") * weight))
+
+    q = placed.groupBy(*series).agg(F.array(quartile(0.25), quartile(0.75)).alias("_q"))
+    return q.select(*series, *_fences(F.col("_q")))
 
 
 def iqr_flags(resid: DataFrame, series: Sequence[str]) -> DataFrame:

@@ -58,7 +58,7 @@ def to_series(spark: SparkSession, base: str) -> DataFrame:
 def select_metric(spark: SparkSession, base: str, name: str = "churn_rate") -> DataFrame:
     """One named metric of the current figures; an unknown name raises with the columns."""
     cur = unit_current(spark, base)
-    return series.select_metric(cur.drop(KPI_VERSION), name, KEYS)
+    return series.select_metric(cur, name, KEYS)
 
 
 def series_index(spark: SparkSession, base: str) -> DataFrame:
@@ -146,7 +146,7 @@ def iqr_fences(spark: SparkSession, base: str, window: int = WINDOW) -> DataFram
 
 def approx_residual_fences(spark: SparkSession, base: str, window: int = WINDOW) -> DataFrame:
     resid = windows.detrend(_long(spark, base), SERIES, window)
-    return fences.approx_iqr_fences(resid, SERIES)
+    return fences.sorted_iqr_fences(resid, SERIES)
 
 
 def iqr_flags(spark: SparkSession, base: str, window: int = WINDOW) -> DataFrame:

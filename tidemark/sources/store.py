@@ -14,7 +14,6 @@ left in place (a separate compaction can drop them).
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Sequence
 
@@ -80,6 +79,11 @@ class KeyedStore:
         df = reader.parquet(*paths)
         return df.drop("bucket", "version")
 
+    def read_or(self, empty: DataFrame) -> DataFrame:
+        """The current table with the columns of ``empty``, which is the result before the first commit."""
+        current = self.read()
+        return empty if current is None else current.select(*empty.columns)
+
     def buckets_of(self, keys: DataFrame) -> list[int]:
         """The buckets holding the given bucket-key values (at most ``buckets`` ids)."""
         tagged = keys.select(self._bucket().alias("bucket")).distinct()
@@ -110,7 +114,8 @@ class KeyedStore:
         if current is not None:
             incoming = incoming.unionByName(current.select(*columns))
         merged = latest_version(incoming, self.keys, self.version_col)
-        version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        last = max((v for _, v in self.live_versions()), default="0")
+        version = f"{int(last.split('-')[0]) + 1:015d}-{uuid.uuid4().hex[:8]}"
         (
             merged.withColumn("bucket", self._bucket())
             .withColumn("version", F.lit(version))

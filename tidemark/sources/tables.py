@@ -20,13 +20,12 @@ def latest_version(
 ) -> DataFrame:
     """One row per key: the row with the greatest ``version`` column, all columns unchanged.
 
-    Expressed as ``max_by(struct(row), version)`` so Spark combines repeats map-side before the
-    shuffle (exact repeats and older versions collapse early). Rows equal in keys and version must
+    Expressed as one ``max_by`` per column: Spark combines repeats before the shuffle (exact repeats
+    and older versions collapse early), and columns that nothing uses later are never read. Rows equal in keys and version must
     be identical, so there are no ties. ``pre_partition`` hash-partitions on a prefix of the keys
     first, so that later per-entity windows reuse the same partitioning with no second shuffle.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     src = spread(df, pre_partition) if pre_partition else df
-    merged = src.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(version)).alias("_row"))
-    return merged.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)
+    return src.groupBy(*keys).agg(*[F.max_by(c, version).alias(c) for c in rest]).select(*df.columns)

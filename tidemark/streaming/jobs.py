@@ -70,7 +70,7 @@ def _rescoring_job(
         results.merge(compute(current).withColumn("_batch", F.lit(batch_id).cast("bigint")))
 
     run_to_end(stream, apply, f"{root}/checkpoint", job)
-    return results.read()
+    return results.read_or(compute(spark.read.parquet(source).limit(0)))
 
 
 def stream_anomaly_rescore(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def stream_anomaly_rescore(spark: SparkSession, base: str, max_files: int | None
     out = _rescoring_job(
         spark, base, "stream_anomaly_rescore", [*unit_jobs.SERIES, "date"], compute, max_files
     )
-    return out.drop("_batch")
+    return out
 
 
 def stream_forecast_refresh(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
@@ -97,7 +97,7 @@ def stream_forecast_refresh(spark: SparkSession, base: str, max_files: int | Non
     out = _rescoring_job(
         spark, base, "stream_forecast_refresh", unit_jobs.SERIES, compute, max_files
     )
-    return out.drop("_batch")
+    return out
 
 
 def orders_stream_daily_rollup(
@@ -128,5 +128,4 @@ def orders_stream_daily_rollup(
         daily.merge(days.withColumn("_batch", F.lit(batch_id).cast("bigint")))
 
     run_to_end(stream, apply, f"{root}/checkpoint", "orders_stream_daily_rollup")
-    table = daily.read()
-    return table.drop("_batch")
+    return daily.read_or(daily_rollup(spark.read.parquet(source).limit(0), ["shop_id"]))
