@@ -28,7 +28,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # Pre-tokens whose ids a Python worker remembers; beyond this it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 # A character for each byte: letters, so that the model neither splits nor changes any.
 BYTE_CHARS = "".join(chr(0x4E00 + b) for b in range(256))

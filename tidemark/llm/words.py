@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 # Words whose number a Python worker remembers; beyond this it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 150_000
 
 
 class WordNumbers(dict):
