@@ -30,7 +30,7 @@ def _split_by_time(src: str, column: str, parts: int) -> str:
 
 def test_keyed_store_merge_is_idempotent(spark):
     root = tempfile.mkdtemp(prefix="store-", dir="/tmp")
-    store = KeyedStore(spark, root, ["k"], "v", buckets=4)
+    store = KeyedStore(spark, root, ["k"], "v")
     first = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (1, 2, "c")], "k int, v int, x string")
     store.merge(first)
     store.merge(first)
@@ -40,6 +40,36 @@ def test_keyed_store_merge_is_idempotent(spark):
     assert got == [(1, 2, "c"), (2, 1, "b"), (3, 5, "new")]
 
 
+def test_keyed_store_replaces_owners_and_compacts(spark):
+    store = KeyedStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"), ["u", "k"], "v", owner=["u"])
+    columns = "u int, k int, v int"
+    store.compact()
+    assert store.read() is None
+    store.merge(spark.createDataFrame([(1, 1, 0), (1, 2, 0), (2, 1, 0), (3, 1, 0)], columns))
+    # Owner 1 loses a key, owner 2 loses all of them, owner 3 is not touched.
+    later = spark.createDataFrame([(1, 2, 1)], columns), spark.createDataFrame([(1, 1), (2, 1)], "u int, v int")
+    store.merge(*later)
+    expected = [(1, 2, 1), (3, 1, 0)]
+    assert sorted(map(tuple, store.read().collect())) == expected
+    store.compact()
+    store.merge(*later)
+    assert sorted(map(tuple, store.read().collect())) == expected
+    only = store.read_matching(spark.createDataFrame([(3,), (3,)], "u int"))
+    assert [tuple(r) for r in only.collect()] == [(3, 1, 0)]
+
+
+def test_csv_export_writes_a_csv_file_per_unit(spark):
+    rows = [(1, "2025-01-02", "5.0", None), (1, "2025-01-01", None, "True"), (2, "2025-01-01", None, None)]
+    cells = spark.createDataFrame(rows, "unit_id bigint, date string, revenue string, promo_day string")
+    cells = cells.select("unit_id", *[F.col(c) if c in cells.columns else F.lit(None).cast("string").alias(c) for c in kpi_store.EXPORT_COLUMNS])
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-", dir="/tmp"), "export")
+    back = kpi_store.export_csv(cells, out)
+    assert sorted(map(str, back.select(*cells.columns).collect())) == sorted(map(str, cells.collect()))
+    (name,) = [f for f in os.listdir(f"{out}/unit_id=1") if f.endswith(".csv")]
+    with open(f"{out}/unit_id=1/{name}") as file:
+        assert file.read().splitlines() == [",".join(kpi_store.EXPORT_COLUMNS), "2025-01-01,,,,,True", "2025-01-02,5.0,,,,"]
+
+
 def test_kpi_upsert_rerun_changes_nothing(spark, odd):
     # Rows are compared as text: the table holds NaN, which never equals itself.
     once = sorted(map(str, kpi_store.kpi_upsert(spark, odd).collect()))
@@ -102,7 +132,7 @@ def test_csv_export_lines(spark):
         "unit_id bigint, date string, revenue double, units_sold bigint, active_customers bigint, "
         "churn_rate double, promo_day boolean",
     ).withColumn("date", F.to_date("date"))
-    lines = [r["line"] for r in kpi_store.csv_lines(df).orderBy("line_no").collect()]
+    lines = [r["line"] for r in kpi_store.csv_lines(kpi_store.csv_cells(df)).orderBy("line_no").collect()]
     assert lines == [
         "date,revenue,units_sold,active_customers,churn_rate,promo_day",
         "2025-01-01,,,3,0.0009,False",
@@ -137,7 +167,7 @@ def test_incremental_reanalysis_replaces_only_changed_units(spark, sf001):
     first = kpi_store.incremental_reanalysis(spark, sf001, "2024-01-01 00:00:00", "2025-06-30 00:00:00")
     changed_first = {r["unit_id"] for r in first.collect()}
     root = table_dir(spark, "incremental_reanalysis", os.path.join(sf001, "unit_kpis.parquet"))
-    store = KeyedStore(spark, f"{root}/bundles", ["unit_id"], "cutoff", buckets=16)
+    store = KeyedStore(spark, f"{root}/bundles", ["unit_id"], "cutoff")
     before = {r["unit_id"]: r["cutoff"] for r in store.read().collect()}
     second = kpi_store.incremental_reanalysis(spark, sf001, "2025-06-30 00:00:00", "2025-12-31 00:00:00")
     changed = {r["unit_id"] for r in second.collect()}
@@ -160,6 +190,17 @@ def test_incremental_reanalysis_replaces_only_changed_units(spark, sf001):
     assert stored() == snapshot
 
 
+def test_incremental_reanalysis_continues_from_the_last_run(spark, odd):
+    def changed(*cutoffs):
+        return sorted(kpi_store.incremental_reanalysis(spark, odd, *cutoffs).collect())
+
+    changed("2024-01-01 00:00:00", "2024-06-30 00:00:00")
+    # No run took place at the end of 2024: its loads belong to the next one.
+    next_run = changed(None, "2025-12-31 00:00:00")
+    assert next_run == changed("2024-06-30 00:00:00", "2025-12-31 00:00:00")
+    assert next_run == changed(None, "2025-12-31 00:00:00")
+
+
 def test_metrics_csv_round_trip(spark, odd):
     from tidemark.sources.csv_files import read_metrics_csv, write_metrics_csv
     from tidemark.sources.kpis import current_figures, read_unit_kpis

@@ -1,15 +1,14 @@
-"""A keyed table stored as parquet and merged copy-on-write by hash bucket, without deleting files.
+"""A keyed table stored as parquet, to which merges only append.
 
 Layout under ``root``::
 
-    data/bucket=<b>/version=<v>/part-*.parquet   rows of bucket b as of version v
-    commits/                                     (bucket, version) rows, appended after data
+    rows/                  every merged row
+    rows-<n>-<id>/         the same after the n-th compaction: then current rows and later merges
+    compactions/           one row per finished compaction, naming its folder
 
-The live content of a bucket is its highest committed version. A merge writes new versions of
-the buckets it touches only, then appends their commit rows; a crash between the two leaves the
-previous versions live, so a retried merge starts from the same state. Merging is "latest version
-per key wins", which is idempotent: applying the same rows twice changes nothing. Old versions are
-left in place (a separate compaction can drop them).
+Reading picks the live rows, so a merge costs as much as the rows it brings, in as many tasks as
+they need. Merging the same rows again changes nothing a reader sees: a merge that was cut off is
+simply repeated. One writer at a time is assumed. No file is ever deleted.
 """
 
 from __future__ import annotations
@@ -17,114 +16,86 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tidemark.sources.tables import latest_version
 
+# False on rows that only say that their owner was replaced.
+_HAS_VALUES = "_has_values"
+
 
 class KeyedStore:
-    """Current rows keyed by ``keys``; the row with the greatest ``version_col`` wins."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keys: Sequence[str],
-        version_col: str,
-        bucket_keys: Sequence[str] | None = None,
-        buckets: int = 64,
-    ):
+    """Current rows keyed by ``keys``; the row with the greatest ``version_col`` wins.
+
+    With ``owner`` (leading columns of ``keys``), a merge replaces all rows of the owners it names:
+    rows of an older version than the owner's newest are gone, even if no new row has their key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], version_col: str, owner: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.version_col = version_col
-        self.bucket_keys = list(bucket_keys or keys)
-        self.buckets = buckets
-
-    @property
-    def data_path(self) -> str:
-        return f"{self.root}/data"
+        self.owner = list(owner)
 
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/commits"
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys]), F.lit(self.buckets))
-
-    def live_versions(self) -> list[tuple[int, str]]:
-        """``(bucket, version)`` of every live bucket: at most ``buckets`` rows."""
+    def _table(self, name: str) -> DataFrame | None:
         try:
-            commits = self.spark.read.parquet(self.commits_path)
+            return self.spark.read.parquet(f"{self.root}/{name}")
         except AnalysisException:
-            return []
-        rows = commits.groupBy("bucket").agg(F.max("version").alias("version")).collect()
-        return sorted((int(r["bucket"]), r["version"]) for r in rows)
-
-    def read(self, schema: T.StructType | None = None, only: Sequence[int] | None = None) -> DataFrame | None:
-        """The current table (or only some buckets); ``None`` before the first commit."""
-        live = self.live_versions()
-        if only is not None:
-            wanted = set(only)
-            live = [(b, v) for b, v in live if b in wanted]
-        if not live:
             return None
-        paths = [f"{self.data_path}/bucket={b}/version={v}" for b, v in live]
-        reader = self.spark.read.option("basePath", self.data_path)
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(*paths)
-        return df.drop("bucket", "version")
+
+    def _compaction(self) -> tuple[int, str]:
+        """The number and folder of the last compaction; ``(0, "rows")`` before the first."""
+        done = self._table("compactions")
+        last = done and done.orderBy(F.desc("number")).first()
+        return (last["number"], last["folder"]) if last else (0, "rows")
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        if self.owner:
+            newest = F.max(self.version_col).over(Window.partitionBy(*self.owner))
+            rows = rows.withColumn("_newest", newest).where(F.col(self.version_col) == F.col("_newest")).drop("_newest")
+        return latest_version(rows.where(_HAS_VALUES).drop(_HAS_VALUES), self.keys, self.version_col)
+
+    def read(self) -> DataFrame | None:
+        """The current table; ``None`` before the first merge."""
+        rows = self._table(self._compaction()[1])
+        return None if rows is None else self._live(rows)
 
     def read_or(self, empty: DataFrame) -> DataFrame:
-        """The current table with the columns of ``empty``, which is the result before the first commit."""
+        """The current table with the columns of ``empty``, which is the result before the first merge."""
         current = self.read()
         return empty if current is None else current.select(*empty.columns)
 
-    def buckets_of(self, keys: DataFrame) -> list[int]:
-        """The buckets holding the given bucket-key values (at most ``buckets`` ids)."""
-        tagged = keys.select(self._bucket().alias("bucket")).distinct()
-        return sorted(int(r["bucket"]) for r in tagged.collect())
-
-    def read_keys(self, keys: DataFrame) -> DataFrame | None:
-        """Current rows whose bucket-key values appear in ``keys`` (only their buckets are read)."""
-        current = self.read(only=self.buckets_of(keys))
+    def read_matching(self, wanted: DataFrame) -> DataFrame | None:
+        """Current rows whose values in the columns of ``wanted`` appear there.
+
+        These must be columns that all versions of a row share, as others are left out before the
+        versions are compared.
+        """
+        rows = self._table(self._compaction()[1])
+        return None if rows is None else self._live(rows.join(wanted.distinct(), wanted.columns, "left_semi"))
+
+    def merge(self, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Upsert ``rows``.
+
+        ``replaced`` (owner columns and the version) names owners whose older rows go even if
+        ``rows`` holds nothing of theirs.
+        """
+        incoming = latest_version(rows, self.keys, self.version_col).withColumn(_HAS_VALUES, F.lit(True))
+        if replaced is not None:
+            marks = replaced.select(*self.owner, self.version_col).distinct().withColumn(_HAS_VALUES, F.lit(False))
+            incoming = incoming.unionByName(marks, allowMissingColumns=True)
+        incoming.write.mode("append").parquet(f"{self.root}/{self._compaction()[1]}")
+
+    def compact(self) -> None:
+        """Write the current rows to a new folder, so that later reads skip replaced versions."""
+        current = self.read()
         if current is None:
-            return None
-        return current.join(keys.select(*self.bucket_keys).distinct(), self.bucket_keys, "left_semi")
-
-    def merge(self, rows: DataFrame) -> None:
-        """Upsert ``rows``: per key keep the row with the greatest version column."""
-        columns = rows.columns
-        tagged = rows.withColumn("bucket", self._bucket()).persist()
-        try:
-            self._merge(tagged, columns)
-        finally:
-            tagged.unpersist()
-
-    def _merge(self, tagged: DataFrame, columns: list[str]) -> None:
-        touched = [int(r["bucket"]) for r in tagged.select("bucket").distinct().collect()]
-        if not touched:
             return
-        current = self.read(only=touched)
-        incoming = tagged.drop("bucket")
-        if current is not None:
-            incoming = incoming.unionByName(current.select(*columns))
-        merged = latest_version(incoming, self.keys, self.version_col)
-        last = max((v for _, v in self.live_versions()), default="0")
-        version = f"{int(last.split('-')[0]) + 1:015d}-{uuid.uuid4().hex[:8]}"
-        (
-            merged.withColumn("bucket", self._bucket())
-            .withColumn("version", F.lit(version))
-            .repartition("bucket")
-            .write.mode("append")
-            .partitionBy("bucket", "version")
-            .parquet(self.data_path)
-        )
-        commits = self.spark.createDataFrame(
-            [(b, version) for b in touched], "bucket int, version string"
-        )
-        commits.coalesce(1).write.mode("append").parquet(self.commits_path)
+        number = self._compaction()[0] + 1
+        folder = f"rows-{number}-{uuid.uuid4().hex[:8]}"
+        current.withColumn(_HAS_VALUES, F.lit(True)).write.parquet(f"{self.root}/{folder}")
+        done = self.spark.createDataFrame([(number, folder)], "number int, folder string")
+        done.coalesce(1).write.mode("append").parquet(f"{self.root}/compactions")

@@ -30,7 +30,7 @@ def _kpi_paths(spark: SparkSession, job: str, base: str) -> tuple[str, str]:
 
 
 def _figures_store(spark: SparkSession, root: str) -> KeyedStore:
-    return KeyedStore(spark, f"{root}/figures", KPI_KEYS, KPI_VERSION, bucket_keys=["unit_id"])
+    return KeyedStore(spark, f"{root}/figures", KPI_KEYS, KPI_VERSION)
 
 
 def kpi_stream_upsert(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
@@ -58,16 +58,16 @@ def _rescoring_job(
     """Shared loop: merge the batch, recompute ``compute(current figures)`` for changed units."""
     source, root = _kpi_paths(spark, job, base)
     figures = _figures_store(spark, root)
-    results = KeyedStore(spark, f"{root}/results", result_keys, "_batch", bucket_keys=["unit_id"])
+    results = KeyedStore(spark, f"{root}/results", result_keys, "_batch", owner=["unit_id"])
     stream = stream_source(spark, source, max_files)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         figures.merge(batch)
         changed = batch.select("unit_id").distinct()
-        current = figures.read_keys(changed)
-        if current is None:
-            return
-        results.merge(compute(current).withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        number = F.lit(batch_id).cast("bigint")
+        found = compute(figures.read_matching(changed))
+        # A unit whose figures were all restated to null has no results any more.
+        results.merge(found.withColumn("_batch", number), replaced=changed.withColumn("_batch", number))
 
     run_to_end(stream, apply, f"{root}/checkpoint", job)
     return results.read_or(compute(spark.read.parquet(source).limit(0)))
@@ -105,26 +105,20 @@ def orders_stream_daily_rollup(
 ) -> DataFrame:
     """Maintain daily shop metrics from the order feed, revising days when late versions arrive.
 
-    Orders are stored bucketed by ``(shop_id, order day)``, so the days a batch touches are
-    recomputed from only their buckets. (A later version is assumed to keep its order's shop and
-    day, as order versions do.)
+    Only the days a batch touches are recomputed. (A later version is assumed to keep its order's
+    shop and day, as order versions do.)
     """
     source = f"{base.rstrip('/')}/shop_orders.parquet"
     root = table_dir(spark, "orders_stream_daily_rollup", source)
-    orders = KeyedStore(
-        spark, f"{root}/orders", [ORDER_KEY], ORDER_VERSION, bucket_keys=["shop_id", "_day"]
-    )
-    daily = KeyedStore(spark, f"{root}/daily", ["shop_id", "date"], "_batch", bucket_keys=["shop_id"])
+    orders = KeyedStore(spark, f"{root}/orders", [ORDER_KEY], ORDER_VERSION)
+    daily = KeyedStore(spark, f"{root}/daily", ["shop_id", "date"], "_batch")
     stream = stream_source(spark, source, max_files)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_day", F.to_date("ordered_at"))
         orders.merge(rows)
         touched = rows.select("shop_id", "_day").distinct()
-        current = orders.read_keys(touched)
-        if current is None:
-            return
-        days = daily_rollup(current.drop("_day"), ["shop_id"])
+        days = daily_rollup(orders.read_matching(touched).drop("_day"), ["shop_id"])
         daily.merge(days.withColumn("_batch", F.lit(batch_id).cast("bigint")))
 
     run_to_end(stream, apply, f"{root}/checkpoint", "orders_stream_daily_rollup")
