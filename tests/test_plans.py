@@ -30,8 +30,9 @@ def test_profile_and_rolling_jobs_stay_in_the_jvm(spark, sf001):
 
 def test_forecast_has_one_python_stage(spark, sf001):
     plan = _plan(units.seasonal_forecast(spark, sf001))
-    assert _count(r"FlatMapGroupsInPandas", plan) == 1
-    assert _count(r"MapInPandas|ArrowEvalPython|BatchEvalPython", plan) == 0
+    assert _count(r"MapInArrow", plan) == 1
+    assert _count(r"InPandas|ArrowEvalPython|BatchEvalPython|Union", plan) == 0
+    assert _count(r"Exchange hashpartitioning", plan) == 1
 
 
 def test_series_filters_reach_the_scan(spark, sf001):

@@ -1,16 +1,16 @@
 """Seasonal forecast per series: Holt-Winters when the series is long enough, else the line.
 
-Plan: one window pass numbers the present values of each series and adds its least-squares line;
-series with ``n >= 2m + 1`` (and ``m >= 2``) are sent, one group each, to the NumPy Holt-Winters
-kernel, the others are summarised in Spark, and the two are unioned, all on one partitioning. A
-fit with non-finite forecasts falls back to the line.
+Plan: windows number the present values of each series and add its least-squares line, and one
+aggregate on the same partitioning makes a row of each series. Series with ``n >= 2m + 1`` (and
+``m >= 2``) carry their values in that row, and the NumPy Holt-Winters kernel fits those of equal
+length together. A fit with non-finite forecasts falls back to the line.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,13 +22,14 @@ from tidemark.functions.numeric import (
     round_half_even,
     trend_direction,
 )
-from tidemark.operators.holtwinters import fit_holt_winters
+from tidemark.operators.holtwinters import fit_holt_winters_many
 from tidemark.operators.partitioning import spread
 from tidemark.operators.trend import (
     BAND_Z,
     check_horizon,
     check_season,
     explode_steps,
+    linear_fit,
     linear_forecast_arrays,
     present_points,
     recent_mean,
@@ -68,6 +69,37 @@ def join_series(left: DataFrame, right: DataFrame, series: Sequence[str], how: s
     return out.drop(*[f"_rk{i}" for i in range(len(series))])
 
 
+def _seasonal_values() -> Column:
+    """Aggregate: the values of a series in order if it is long enough for its season, else none."""
+    long_enough = (F.col("_m") >= 2) & (F.col("n") >= 2 * F.col("_m") + 1)
+    placed = F.array_sort(F.collect_list(F.when(long_enough, F.struct("pos", "value"))))
+    return F.transform(placed, lambda p: p["value"])
+
+
+def _with_fits(rows: DataFrame) -> DataFrame:
+    """One row per series with ``_values, _m, _h``: replace the first two by its ``_fit``, null without one."""
+    kept = [f for f in rows.schema.fields if f.name not in ("_values", "_m")]
+    schema = T.StructType([*kept, T.StructField("_fit", T.StructType(HW_FIELDS))])
+    lists = [f.name for f in HW_FIELDS if isinstance(f.dataType, T.ArrayType)]
+    names = [f.name for f in HW_FIELDS]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fit_type = pa.struct([(c, pa.list_(pa.float64()) if c in lists else pa.float64()) for c in names])
+        for batch in batches:
+            fits: list[dict | None] = [None] * batch.num_rows
+            alike: dict[tuple[int, int], list[int]] = {}
+            for i, params in enumerate(zip(batch.column("_m").to_pylist(), batch.column("_h").to_pylist())):
+                alike.setdefault(params, []).append(i)
+            for (m, h), members in alike.items():
+                values = [batch.column("_values")[i].values.to_numpy() for i in members]
+                for i, found in zip(members, fit_holt_winters_many(values, m, h)):
+                    fits[i] = found
+            columns = [*[batch.column(f.name) for f in kept], pa.array(fits, fit_type)]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return rows.mapInArrow(fit, schema)
+
+
 def holt_winters(
     points: DataFrame, series: Sequence[str], horizon: int | str = 14, season: int | str = 7
 ) -> DataFrame:
@@ -77,80 +109,12 @@ def holt_winters(
     deviation (about the residual mean) and the forecast array. Series whose fit is not finite are
     absent.
     """
-    series = list(series)
     h = _param(horizon, check_horizon)
     m = _param(season, check_season)
-    long_enough = points.withColumn("_h", h).withColumn("_m", m).where(
-        (F.col("_m") >= 2) & (F.col("n") >= 2 * F.col("_m") + 1)
+    rows = points.withColumn("_h", h).withColumn("_m", m).groupBy(*series).agg(
+        F.first("_h").alias("_h"), F.first("_m").alias("_m"), _seasonal_values().alias("_values")
     )
-    key_fields = [points.schema[k] for k in series]
-    schema = T.StructType([*key_fields, *HW_FIELDS])
-    names = [f.name for f in schema.fields]
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
-        y = pdf["value"].to_numpy(dtype="float64")
-        res = fit_holt_winters(y, int(pdf["_m"].iloc[0]), int(pdf["_h"].iloc[0]))
-        if res is None:
-            return pd.DataFrame({c: pd.Series(dtype="object") for c in names})
-        row = {k: pdf[k].iloc[0] for k in series}
-        row.update(res)
-        return pd.DataFrame([row], columns=names)
-
-    return (
-        long_enough.select(*series, "pos", "value", "_h", "_m")
-        .groupBy(*series)
-        .applyInPandas(fit, schema)
-    )
-
-
-SUMMARY_FIELDS = [
-    T.StructField("n", T.LongType()),
-    T.StructField("slope", T.DoubleType()),
-    T.StructField("intercept", T.DoubleType()),
-    T.StructField("sigma", T.DoubleType()),
-    T.StructField("recent_avg", T.DoubleType()),
-    T.StructField("last_date", T.DateType()),
-    T.StructField("_h", T.IntegerType()),
-]
-FIT_FIELDS = [
-    T.StructField("_hw_forecast", T.ArrayType(T.DoubleType())),
-    T.StructField("_hw_sigma", T.DoubleType()),
-]
-
-
-def _with_line(points: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Per-row copies of each series' line, residual deviation and recent mean (window aggregates)."""
-    whole = Window.partitionBy(*series)
-    slope = F.coalesce(F.regr_slope("value", "pos").over(whole), F.lit(0.0))
-    intercept = F.coalesce(F.regr_intercept("value", "pos").over(whole), F.avg("value").over(whole))
-    lined = points.withColumn("slope", slope).withColumn("intercept", intercept)
-    resid = F.col("value") - (F.col("intercept") + F.col("slope") * F.col("pos"))
-    return (
-        lined.withColumn("sigma", F.stddev_pop(resid).over(whole))
-        .withColumn("recent_avg", recent_mean(F.col("_m")).over(whole))
-        .withColumnRenamed("series_last", "last_date")
-    )
-
-
-def _fit_long_series(lined: DataFrame, series: Sequence[str]) -> DataFrame:
-    """One row per series sent to the Holt-Winters kernel: its line summary and the fit."""
-    series = list(series)
-    schema = T.StructType([*[lined.schema[k] for k in series], *SUMMARY_FIELDS, *FIT_FIELDS])
-    names = [f.name for f in schema.fields]
-    summary = [f.name for f in SUMMARY_FIELDS]
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
-        y = pdf["value"].to_numpy(dtype="float64")
-        res = fit_holt_winters(y, int(pdf["_m"].iloc[0]), int(pdf["_h"].iloc[0]))
-        row = {c: pdf[c].iloc[0] for c in [*series, *summary]}
-        row["_hw_forecast"] = None if res is None else res["forecast"]
-        row["_hw_sigma"] = None if res is None else res["sigma"]
-        return pd.DataFrame([row], columns=names)
-
-    cols = [*series, "pos", "value", "_m", *summary]
-    return lined.select(*cols).groupBy(*series).applyInPandas(fit, schema)
+    return _with_fits(rows.where(F.size("_values") > 0)).where("_fit is not null").select(*series, "_fit.*")
 
 
 def seasonal_forecast(
@@ -170,11 +134,6 @@ def seasonal_forecast(
     to even) after the change and label are computed from unrounded numbers. Unless
     ``partitioned`` says the rows are already hash-partitioned on (a prefix of) the series key,
     they are spread on it first (see ``partitioning``).
-
-    Plan: the line, residual deviation and recent mean are window aggregates on the series
-    partitioning; series long enough for the seasonal model go (with those figures) to the
-    Holt-Winters kernel, the rest are summarised by a grouped aggregate, and the two are unioned.
-    Both branches read the same exchange.
     """
     series = list(series)
     h = _param(horizon, check_horizon)
@@ -182,26 +141,17 @@ def seasonal_forecast(
     if not partitioned:
         long = spread(long, series)
     points = present_points(long, series, order).withColumn("_h", h).withColumn("_m", m)
-    lined = _with_line(points, series)
-    seasonal = (F.col("_m") >= 2) & (F.col("n") >= 2 * F.col("_m") + 1)
-    short = (
-        lined.where(~seasonal)
-        .groupBy(*series)
-        .agg(*[F.first(f.name).cast(f.dataType).alias(f.name) for f in SUMMARY_FIELDS])
-        .withColumn("_hw_forecast", F.lit(None).cast("array<double>"))
-        .withColumn("_hw_sigma", F.lit(None).cast("double"))
-    )
-    rows = short.unionByName(_fit_long_series(lined.where(seasonal), series))
-    lin = linear_forecast_arrays(rows, F.col("_h"))
-    use_hw = F.col("_hw_forecast").isNotNull()
-    band = F.lit(BAND_Z) * F.col("_hw_sigma")
-    fc = F.when(use_hw, F.col("_hw_forecast")).otherwise(F.col("forecast"))
-    lower = F.when(use_hw, F.transform(F.col("_hw_forecast"), lambda v: v - band)).otherwise(
-        F.col("lower")
-    )
-    upper = F.when(use_hw, F.transform(F.col("_hw_forecast"), lambda v: v + band)).otherwise(
-        F.col("upper")
-    )
+    gathered = [
+        recent_mean(F.col("_m")).alias("recent_avg"), F.first("_h").alias("_h"), F.first("_m").alias("_m"),
+        _seasonal_values().alias("_values"),
+    ]
+    lin = linear_forecast_arrays(_with_fits(linear_fit(points, series, gathered)), F.col("_h"))
+    use_hw = F.col("_fit").isNotNull()
+    seasonal = F.col("_fit.forecast")
+    band = F.lit(BAND_Z) * F.col("_fit.sigma")
+    fc = F.when(use_hw, seasonal).otherwise(F.col("forecast"))
+    lower = F.when(use_hw, F.transform(seasonal, lambda v: v - band)).otherwise(F.col("lower"))
+    upper = F.when(use_hw, F.transform(seasonal, lambda v: v + band)).otherwise(F.col("upper"))
     out = lin.select(
         *series,
         F.when(use_hw, F.lit(HOLT_WINTERS)).otherwise(F.lit(LINEAR)).alias("method"),
