@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches, duckdb_frame
-from tidemark.plans import kpi_store, orders
+from tidemark.plans import kpi_store, orders, units
 from tidemark.sources.store import KeyedStore
 from tidemark.streaming import jobs
 
@@ -105,8 +105,6 @@ def test_order_stream_rollup_equals_batch(spark, sf001):
 
 
 def test_stream_rescore_equals_batch(spark, sf001):
-    from tidemark.plans import units
-
     folder = _split_by_time(os.path.join(sf001, "unit_kpis.parquet"), "loaded_at", 3)
     feed_dir = tempfile.mkdtemp(prefix="feedbase-", dir="/tmp")
     os.symlink(folder, os.path.join(feed_dir, "unit_kpis.parquet"))
@@ -150,8 +148,6 @@ def test_float_text_is_python_repr(spark, value):
 
 
 def test_stream_forecast_refresh_equals_batch(spark, sf001):
-    from tidemark.plans import units
-
     folder = _split_by_time(os.path.join(sf001, "unit_kpis.parquet"), "loaded_at", 3)
     feed_dir = tempfile.mkdtemp(prefix="feedbase-", dir="/tmp")
     os.symlink(folder, os.path.join(feed_dir, "unit_kpis.parquet"))
@@ -214,3 +210,18 @@ def test_metrics_csv_round_trip(spark, odd):
     inferred = read_metrics_csv(spark, out)
     assert dict(inferred.dtypes)["date"] == "date"
     assert dict(inferred.dtypes)["revenue"] == "double"
+
+
+def test_analysis_of_csv_files_equals_that_of_the_table(spark, sf001):
+    from tidemark.plans.csv_analysis import analyse_csv_files
+    from tidemark.plans.kpi_store import csv_cells, export_csv
+
+    current = units.unit_current(spark, sf001)
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-", dir="/tmp"), "units")
+    export_csv(csv_cells(current), out)
+    from_files = {r.unit_id: r for r in analyse_csv_files(spark, out).collect()}
+    from_table = {r.unit_id: r for r in units.analysis_bundle_of(current).collect()}
+    assert from_files.keys() == from_table.keys()
+    for unit, told in from_table.items():
+        assert from_files[unit].forecasts == told.forecasts
+        assert from_files[unit].anomalies == told.anomalies
