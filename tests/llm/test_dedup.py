@@ -35,10 +35,12 @@ def without_repeats(rows: list[tuple]) -> Counter:
     return out
 
 
-def test_repeats_match_brute_force(spark):
+def test_repeats_match_brute_force(spark, monkeypatch):
     rows = corpus()
-    got = Counter(tuple(r) for r in repeats.remove_repeats(frame(spark, rows)).collect())
-    assert got == without_repeats(rows)
+    for text_of_a_bucket in (repeats.BUCKET_TEXT, 500):  # the latter makes hundreds of buckets, many without windows
+        monkeypatch.setattr(repeats, "BUCKET_TEXT", text_of_a_bucket)
+        got = Counter(tuple(r) for r in repeats.remove_repeats(frame(spark, rows)).collect())
+        assert got == without_repeats(rows)
     assert repeats.remove_repeats(frame(spark, EMPTY)).count() == 0
 
 

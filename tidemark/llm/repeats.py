@@ -27,6 +27,8 @@ WINDOW = 13
 ROUNDS = 3
 # Words that one step of a task works on, unless a single document has more.
 STEP_WORDS = 500_000
+# Bytes of text whose windows one bucket holds on average, at most; one task compares a bucket at a time.
+BUCKET_TEXT = 32 << 20
 
 _FILED = "bucket int, symbol array<bigint>, doc array<bigint>, tag array<int>, at array<int>, n array<int>, checks array<int>"
 _HITS = "doc_id bigint, tag int, at int, n int"
@@ -106,7 +108,7 @@ def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
 
 
 def _filed(docs: list[tuple[int, int, np.ndarray]], buckets: int) -> pa.RecordBatch:
-    """The windows of some documents, filed under their symbols: one row for each bucket.
+    """The windows of some documents, filed under their symbols: one row for each bucket in use.
 
     A window that an earlier one of these documents has is settled here and not compared further;
     those go into a last row without symbols. However common a passage, a step files it once.
@@ -137,11 +139,13 @@ def _filed(docs: list[tuple[int, int, np.ndarray]], buckets: int) -> pa.RecordBa
             columns.append([s[begin], ids[n[begin]], tags[n[begin]], p[begin], size.astype(np.int32), f[checks]])
             counts.append((per, per, np.bincount(bucket, weights=length, minlength=buckets).astype(int)))
     ends = [np.append(0, np.cumsum(np.concatenate(c))) for c in zip(*counts)]
+    used = np.flatnonzero(np.diff(ends[1]))
+    ends = [e[np.append(used, buckets + 1)] for e in ends]
     symbols, doc, tag, at, n, checks = (np.concatenate(c) for c in zip(*columns))
     spread = int(ids[0]) % buckets  # settled windows need no certain bucket
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(np.append(np.arange(buckets), spread), pa.int32()),
+            pa.array(np.append(np.arange(buckets), spread)[used], pa.int32()),
             _lists(ends[0], symbols.view(np.int64)), _lists(ends[1], doc), _lists(ends[1], tag), _lists(ends[1], at),
             _lists(ends[1], n), _lists(ends[2], (checks >> np.uint64(32)).astype(np.uint32).view(np.int32)),
         ],
@@ -175,7 +179,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     ``n`` consecutive windows start at the words from ``at`` on; ``tag`` is the hash of the text and tells apart rows that share a ``doc_id``.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_TEXT))
 
     def file_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
