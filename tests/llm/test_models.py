@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -99,3 +100,24 @@ def test_neighbours_reach_the_promised_recall(spark):
     equal = [v for v in got[100] if 100 <= v < 2100]
     assert len(equal) > 5 and equal == list(range(101, 101 + len(equal)))  # ties go to the smaller id
     assert neighbours.nearest_neighbours(frame_.limit(0), frame_.limit(0)).count() == 0
+
+
+def test_copies_do_not_crowd_out_other_neighbours(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(18_000, 32)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[12_000:] = vectors[12_000]  # a third of all vectors are equal
+    assert 12_000 * neighbours.RERANK_SHARE > neighbours.RERANK_LEAST  # so only a fifth is ranked exactly
+    flat = pa.ListArray.from_arrays(pa.array(np.arange(18_001) * 32, pa.int32()), pa.array(vectors.ravel()))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(18_000), "embedding": flat})).coalesce(1)
+    asked = range(0, 12_000, 60)
+    found = neighbours.nearest_neighbours(table, table.where("vec_id < 12000 and vec_id % 60 = 0")).collect()
+    exact = vectors.astype(float)
+    hits = 0
+    for q in asked:
+        scores = (exact * exact[q]).sum(1)
+        scores[q] = -np.inf
+        hits += len(set(np.lexsort((np.arange(18_000), -scores))[:20]) & {r.vec_id for r in found if r.query_id == q})
+    assert hits / (20 * len(asked)) >= 0.9
+    pivots = neighbours.choose_pivots(table, 32)
+    assert len(np.unique(pivots, axis=0)) == len(pivots) == neighbours.PIVOTS

@@ -39,6 +39,27 @@ def usable(ids: pa.Array, vectors: pa.Array, size: int) -> tuple[np.ndarray, np.
     return ids.to_numpy(zero_copy_only=False)[good].astype(np.int64), rows[good]
 
 
+def choose_pivots(vectors: DataFrame, size: int) -> np.ndarray:
+    """``PIVOTS`` different usable vectors, or all if there are fewer, drawn by the hash of their values.
+
+    However often a vector is repeated, it is one pivot at most: equal pivots would take up the
+    places of a description without telling vectors apart.
+    """
+
+    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, rows = np.empty(0, np.int64), np.empty((0, size))
+        for batch in batches:
+            more_keys, more_rows = usable(batch.column(0), batch.column(1), size)
+            keys, first = np.unique(np.append(keys, more_keys), return_index=True)
+            keys, rows = keys[:PIVOTS], np.concatenate([rows, more_rows])[first[:PIVOTS]]
+        ends = pa.array(np.arange(len(keys) + 1) * size, pa.int32())
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.ListArray.from_arrays(ends, pa.array(rows.ravel()))], ["key", "pivot"])
+
+    keyed = vectors.where("vec_id is not null").select(F.xxhash64("embedding").alias("key"), "embedding")
+    drawn = keyed.mapInArrow(least, "key bigint, pivot array<double>").dropDuplicates(["key"]).orderBy("key").limit(PIVOTS)
+    return np.array([r.pivot for r in drawn.collect()]).reshape(-1, size)
+
+
 def _nearest_pivots(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(-(rows @ pivots.T), axis=1, kind="stable")[:, :PLACES]
 
@@ -96,8 +117,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     asked = queries.select("vec_id", "embedding").where("vec_id is not null")
     if size is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    sample = own.where(F.size("embedding") == size).orderBy(F.xxhash64("vec_id"), "vec_id").limit(2 * PIVOTS).toArrow().combine_chunks()
-    pivots = usable(sample["vec_id"].combine_chunks(), sample["embedding"].combine_chunks(), size)[1][:PIVOTS]
+    pivots = choose_pivots(own, size)
 
     def search(block_ids: np.ndarray, block: np.ndarray):
         near = _nearest_pivots(block, pivots)
