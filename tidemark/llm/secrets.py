@@ -42,9 +42,21 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+# A key file from its BEGIN line to its END line. Where the next dashes are no END line, the key goes on
+# for as long as base64 lines follow. The last may be short, so one more word is taken unless padding or an
+# empty line came before it. Between lines may stand what quoting a key in code, mail or JSON adds.
+_QUOTING = r"""(?:\\[nrt]|[\x09\x0b-\x0d\x20"'`\\,;:#>*|()])*+"""
+_BETWEEN = rf"(?:{_QUOTING}\n)*+{_QUOTING}"
+_BASE64 = "[A-Za-z0-9+/=]"
+_KEY_FILE = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BETWEEN}(?:Proc-Type|DEK-Info):\x20?[!-~]++)*+(?:{_BETWEEN}{_BASE64}{{16,}}+)++"
+    rf"(?:(?<!=){_QUOTING}\n?+{_QUOTING}{_BASE64}++)?+)?+"
+)
 # Formats of further credentials: key files, signed web tokens, access tokens with fixed prefixes.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _KEY_FILE),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
     Rule("host_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
