@@ -121,3 +121,21 @@ def test_copies_do_not_crowd_out_other_neighbours(spark):
     assert hits / (20 * len(asked)) >= 0.9
     pivots = neighbours.choose_pivots(table, 32)
     assert len(np.unique(pivots, axis=0)) == len(pivots) == neighbours.PIVOTS
+
+
+def test_queries_are_answered_block_by_block(spark, monkeypatch):
+    vectors = np.random.default_rng(7).normal(size=(400, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    whole = neighbours.nearest_neighbours(table, table).collect()
+    written = []
+
+    def stored(df, name):
+        written.append(neighbours_stored(df, name))
+        return written[-1]
+
+    neighbours_stored = neighbours.stored
+    monkeypatch.setattr(neighbours, "stored", stored)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 100)
+    in_blocks = neighbours.nearest_neighbours(table, table)
+    assert len(written) == 4 and sum(w.select("query_id").distinct().count() for w in written) == 400
+    assert Counter(in_blocks.collect()) == Counter(whole)

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.stored import stored
 from tidemark.sources.tables import read_table
 
 PIVOTS = 256
@@ -109,7 +110,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     Both frames have ``vec_id bigint, embedding array<float>``. A query is not its own neighbour.
     Ranks start at 1; ties go to the smaller id. Vectors that are null, zero, of another length than
     most or not finite take no part, nor do those without an id. Other columns are ignored.
-    Queries go to all shards of the index in blocks, and only each shard's best come back.
+    Queries go to all shards of the index in blocks, and only each shard's best are kept, in the
+    shared folder of the session.
     """
     spark = vectors.sparkSession
     size = vectors.agg(F.mode(F.when(F.size("embedding") > 0, F.size("embedding")), True)).first()[0]
@@ -151,7 +153,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
         part = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).toArrow()
         ids, rows = usable(part["vec_id"].combine_chunks(), part["embedding"].combine_chunks(), size)
         if len(ids):
-            answers = search(ids, rows)
+            # Written out before the next block is collected, so that only one is held at a time.
+            answers = stored(search(ids, rows), "neighbours")
             found = answers if found is None else found.union(answers)
     if found is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
