@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.texts import EMPTY, frame, odd_rows, words
 from tidemark.llm import neardup, repeats
@@ -52,6 +53,31 @@ def test_equal_windows_are_filed_alike():
         assert symbol_of.setdefault(window, symbol) == symbol
 
 
+def test_windows_are_told_apart_by_all_bits_of_their_hash(monkeypatch):
+    # Hashes that differ in their lower half only, as some do among very many windows.
+    monkeypatch.setattr(repeats, "windows", lambda *a, **b: windows(*a, **b) & np.uint64(0xFFFFFFFF))
+    first = mix(np.arange(1, 41, dtype=np.uint64))
+    second = first.copy()
+    second[::12] = mix(np.arange(101, 105, dtype=np.uint64))  # no 13 words in a row are the same
+    filed = [repeats._filed([(doc, 0, text)], 1) for doc, text in ((1, first), (2, second), (3, first[5:30]))]
+    assert set(repeats._compare(pa.Table.from_batches(filed))["doc_id"].to_pylist()) == {3}
+
+
+def test_windows_of_a_common_symbol_spread_over_buckets(spark):
+    texts = [" ".join(words(400, seed, 4)) for seed in range(30)]
+    told = frame(spark, list(enumerate(texts))).selectExpr("doc_id", "0 AS tag", "text")
+    common = repeats._common_symbols(told, sum(map(len, texts)), 50)
+    assert 0 < len(common) <= 50
+    numbers = repeats._numbers().of(texts[0].encode().split())
+    symbols, uses = np.unique(repeats.filing_symbols(numbers), return_counts=True)
+    hot = symbols[np.argmax(uses * np.isin(symbols, common))]
+    used = lambda *common: [
+        row["bucket"] for row in repeats._filed([(1, 0, numbers)], 50, *common).to_pylist()
+        if int(hot.astype(np.uint32).view(np.int32)) in row["symbol"]
+    ]
+    assert len(used()) == 1 and len(used(common)) > 5
+
+
 def groups(rows: list[tuple], percent: int) -> dict[int, int]:
     sets: dict[int, list[set]] = {}
     for doc, text, *_ in rows:

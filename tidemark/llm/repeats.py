@@ -4,13 +4,14 @@ Recompression shortens a word sequence in rounds: runs of one word, then pairs o
 symbols, get a new name that depends on their content alone. Which pairs are named follows from a
 coin toss on each symbol, so equal passages get equal symbols inside, whatever surrounds them. Each
 window of 13 words is filed under the highest symbol that its own words determine. Only windows
-under a shared symbol can be equal, and a 32-bit check of all their words tells them apart there.
-So a window costs four bytes to shuffle, not the size of its text or of a full hash.
+under a shared symbol can be equal, and a 64-bit hash of all their words tells them apart there.
+Neighbouring windows mostly share their symbol, so little more than that hash is shuffled for each.
+The windows of a very common symbol are dealt out by their hash, so that many tasks compare them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -29,8 +30,10 @@ ROUNDS = 3
 STEP_WORDS = 500_000
 # Bytes of text whose windows one bucket holds on average, at most; one task compares a bucket at a time.
 BUCKET_TEXT = 32 << 20
+# Bytes of text in which common symbols are counted: at least, and for each bucket.
+COUNTED_TEXT, COUNTED_TEXT_OF_A_BUCKET = 8 << 20, 4 << 10
 
-_FILED = "bucket int, symbol array<bigint>, doc array<bigint>, tag array<int>, at array<int>, n array<int>, checks array<int>"
+_FILED = "bucket int, symbol array<int>, doc array<bigint>, tag array<int>, at array<int>, n array<int>, checks array<bigint>"
 _HITS = "doc_id bigint, tag int, at int, n int"
 
 
@@ -107,9 +110,16 @@ def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
-def _filed(docs: list[tuple[int, int, np.ndarray]], buckets: int) -> pa.RecordBatch:
+def _counted(docs: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+    """How many windows have each symbol, and under null how many there are."""
+    symbols, n = np.unique(np.concatenate([filing_symbols(w) for _, _, w in docs]), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array([*symbols.view(np.int64).tolist(), None], pa.int64()), pa.array(np.append(n, n.sum()))], ["symbol", "n"])
+
+
+def _filed(docs: list[tuple[int, int, np.ndarray]], buckets: int, common: Sequence[int] | np.ndarray = ()) -> pa.RecordBatch:
     """The windows of some documents, filed under their symbols: one row for each bucket in use.
 
+    The symbol alone decides on the bucket, but for ``common`` symbols the window's hash does.
     A window that an earlier one of these documents has is settled here and not compared further;
     those go into a last row without symbols. However common a passage, a step files it once.
     """
@@ -126,12 +136,13 @@ def _filed(docs: list[tuple[int, int, np.ndarray]], buckets: int) -> pa.RecordBa
     columns, counts = [], []
     for chosen in (~settled, settled):
         s, n, p, f = symbol[chosen], number[chosen], place[chosen], full[chosen]
-        begin, length = _runs(p, n) if chosen is settled else _runs(p, n, s)
+        route = np.where(np.isin(s, np.asarray(common, np.uint64)), f, s)
+        begin, length = _runs(p, n) if chosen is settled else _runs(p, n, s, route)
         if chosen is settled:
             columns.append([s[:0], ids[n[begin]], tags[n[begin]], p[begin], length.astype(np.int32), f[:0]])
             counts.append((np.array([0]), np.array([len(begin)]), np.array([0])))
         else:
-            bucket = (mix(s[begin]) % np.uint64(buckets)).astype(int)
+            bucket = (mix(route[begin]) % np.uint64(buckets)).astype(int)
             order = np.argsort(bucket, kind="stable")
             checks = np.argsort(np.repeat(bucket, length), kind="stable")
             per = np.bincount(bucket, minlength=buckets)
@@ -146,8 +157,8 @@ def _filed(docs: list[tuple[int, int, np.ndarray]], buckets: int) -> pa.RecordBa
     return pa.RecordBatch.from_arrays(
         [
             pa.array(np.append(np.arange(buckets), spread)[used], pa.int32()),
-            _lists(ends[0], symbols.view(np.int64)), _lists(ends[1], doc), _lists(ends[1], tag), _lists(ends[1], at),
-            _lists(ends[1], n), _lists(ends[2], (checks >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+            _lists(ends[0], symbols.astype(np.uint32).view(np.int32)), _lists(ends[1], doc), _lists(ends[1], tag), _lists(ends[1], at),
+            _lists(ends[1], n), _lists(ends[2], checks.view(np.int64)),
         ],
         ["bucket", "symbol", "doc", "tag", "at", "n", "checks"],
     )
@@ -164,7 +175,7 @@ def _compare(table: pa.Table) -> pa.Table:
     shared = np.flatnonzero(uses[which] > 1)
     each = np.repeat(shared, n[shared])
     step = np.arange(len(each)) - np.repeat(np.cumsum(n[shared]) - n[shared], n[shared])
-    key = mix(symbol[each].view(np.uint64)) + checks[first[each] + step].view(np.uint32)
+    key = checks[first[each] + step]
     hit = _later(key, doc[each]) if len(each) else np.zeros(0, bool)
     doc, tag, at = doc[each][hit], tag[each][hit], (at[each] + step)[hit]
     order = np.lexsort((at, tag, doc))
@@ -174,15 +185,10 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({c: np.concatenate([x, flat(done, c)]) for c, x in found.items()}).rename_columns(["doc_id", "tag", "at", "n"])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, tag, at, n``: windows that start in a document with a smaller id too.
-
-    ``n`` consecutive windows start at the words from ``at`` on; ``tag`` is the hash of the text and tells apart rows that share a ``doc_id``.
-    """
-    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_TEXT))
+def _in_steps(work: Callable[[list], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` on the words of ``doc_id, tag, text`` rows, for some documents at a time."""
 
-    def file_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for doc, tag, text in zip(*(batch.column(i) for i in range(3))):
@@ -192,13 +198,37 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 held.append((doc.as_py(), tag.as_py(), _numbers().of(words)))
                 size += len(words)
                 if size >= STEP_WORDS:
-                    yield _filed(held, buckets)
+                    yield work(held)
                     held, size = [], 0
         if held:
-            yield _filed(held, buckets)
+            yield work(held)
+
+    return run
+
+
+def _common_symbols(told: DataFrame, size: int, buckets: int) -> np.ndarray:
+    """Symbols with as many windows as an average bucket, judged by a sample of the texts.
+
+    They only decide where windows are compared, so results do not depend on the sample.
+    """
+    part = min(1.0, max(COUNTED_TEXT, COUNTED_TEXT_OF_A_BUCKET * buckets) / max(size, 1))
+    counts = told.sample(part, seed=13).mapInArrow(_in_steps(_counted), "symbol bigint, n bigint").groupBy("symbol").agg(F.sum("n").alias("n"))
+    # No more than ``buckets`` symbols can be that common; the count of all windows comes with them.
+    top = counts.orderBy(F.desc("n"), F.col("symbol").asc_nulls_first()).limit(buckets + 1).collect()
+    return np.array([r.symbol for r in top if r.symbol is not None and r.n * buckets >= top[0].n], np.int64).view(np.uint64)
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """``doc_id, tag, at, n``: windows that start in a document with a smaller id too.
+
+    ``n`` consecutive windows start at the words from ``at`` on; ``tag`` is the hash of the text and tells apart rows that share a ``doc_id``.
+    """
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_TEXT))
 
     told = docs.where("doc_id is not null and text is not null").select("doc_id", F.hash("text").alias("tag"), "text")
-    return told.mapInArrow(file_windows, _FILED).groupBy("bucket").applyInArrow(_compare, _HITS)
+    common = _common_symbols(told, size, buckets)
+    return told.mapInArrow(_in_steps(lambda held: _filed(held, buckets, common)), _FILED).groupBy("bucket").applyInArrow(_compare, _HITS)
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
