@@ -53,6 +53,12 @@ def test_equal_windows_are_filed_alike():
         assert symbol_of.setdefault(window, symbol) == symbol
 
 
+def test_a_short_text_is_filed_as_part_of_a_longer_one():
+    numbers = mix(np.random.default_rng(4).integers(0, 500, 2000).astype(np.uint64))
+    alone = [repeats.filing_symbols(numbers[i : i + 13])[0] for i in range(len(numbers) - 12)]
+    assert alone == repeats.filing_symbols(numbers).tolist()
+
+
 def test_windows_are_told_apart_by_all_bits_of_their_hash(monkeypatch):
     # Hashes that differ in their lower half only, as some do among very many windows.
     monkeypatch.setattr(repeats, "windows", lambda *a, **b: windows(*a, **b) & np.uint64(0xFFFFFFFF))

@@ -75,8 +75,6 @@ def filing_symbols(words: np.ndarray, size: int = WINDOW) -> np.ndarray:
         for back in range(size):
             at = pair_lo - back
             fits = (at >= pair_hi - size) & (at >= 0) & (at < count)
-            if not fits.any():
-                break
             np.maximum.at(best, at[fits], value[fits])
         symbol[joined], new_lo[joined], new_hi[joined] = pair, pair_lo, pair_hi
         kept = np.ones(len(symbol), bool)
