@@ -185,12 +185,10 @@ def personal_spans(spark: SparkSession, base: str) -> DataFrame:
     of_base = F.filter("spans", lambda s: s["base"])
     names = F.array(*map(F.lit, KINDS))
     label = lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))
-    counts = [
-        F.size(F.filter(of_base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(KINDS)
-    ]
+    # A function of its own for each kind: a second argument of a filter would be the place in the array.
+    count = lambda kind: F.size(F.filter(of_base, lambda s: s["kind"] == kind)).cast("long")
     return found.select(
-        "doc_id", *counts,
+        "doc_id", *[count(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)],
         F.sha2(F.array_join(F.transform(of_base, label), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("spans", label), ",").alias("spans"),
     )

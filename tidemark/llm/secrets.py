@@ -212,12 +212,10 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     kinds = F.array(*[F.lit(r.kind) for r in RULES])
     label = lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s["start"].cast("string"), s["end"].cast("string"))
     of_base = F.filter("found", lambda s: s["rank"] < len(BASE_RULES))
-    counts = [
-        F.size(F.filter("found", lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{rule.kind}")
-        for rank, rule in enumerate(BASE_RULES)
-    ]
+    # A function of its own for each rank: a second argument of a filter would be the place in the array.
+    count = lambda rank: F.size(F.filter("found", lambda s: s["rank"] == rank)).cast("long")
     return found.select(
-        "doc_id", *counts,
+        "doc_id", *[count(rank).alias(f"n_{rule.kind}") for rank, rule in enumerate(BASE_RULES)],
         F.sha2(F.array_join(F.transform(of_base, label), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("found", label), ",").alias("spans"),
     )
