@@ -307,28 +307,32 @@ def analysis_bundle(spark: SparkSession, base: str) -> DataFrame:
     return analysis_bundle_of(unit_current(spark, base))
 
 
-def deterministic_run(spark: SparkSession, base: str, horizon: int = HORIZON) -> DataFrame:
-    """The unnarrated run: writes dated forecasts, flagged anomalies and a text digest per series,
-    and returns the per-series results (method, trend, change, forecast mean, anomaly count).
+def run_series(
+    long: DataFrame, keys: list[str], job: str, horizon: int = HORIZON, order: tuple[str, ...] = ("date",)
+) -> DataFrame:
+    """Analyse every series of ``long``, hash-partitioned on (a prefix of) ``keys``, and write it all out.
 
-    The series rows are kept (spilling to disk) for the run, the forecast documents are written
-    first and read back, and the scored rows are kept while the anomaly list, counts and digests
-    are derived from them, so the feed is merged once and no model is fitted twice.
+    Writes dated forecasts, flagged anomalies and a text digest per series, and returns the results
+    per series (method, trend, change, forecast mean, anomaly count). The series rows are kept
+    (spilling to disk) for the run, the forecast documents are written first and read back, and the
+    scored rows are kept while the anomaly list, counts and digests are derived from them, so the
+    source is read once and no model is fitted twice.
     """
-    long = _long(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = long.sparkSession
+    long = long.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fc = forecast.seasonal_forecast(long, SERIES, horizon, SEASON, partitioned=True)
-        fc = write_outputs(spark, "deterministic_run", {"forecasts": fc})["forecasts"]
+        fc = forecast.seasonal_forecast(long, keys, horizon, SEASON, order=order, partitioned=True)
+        fc = write_outputs(spark, job, {"forecasts": fc})["forecasts"]
         scored = anom.detect_anomalies(
-            long, SERIES, WINDOW, Z_THRESH, CONTAMINATION, partitioned=True
+            long, keys, WINDOW, Z_THRESH, CONTAMINATION, partitioned=True
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             anomalous = scored.where(F.col("is_anomaly"))
-            counts = scored.groupBy(*SERIES).agg(
+            counts = scored.groupBy(*keys).agg(
                 F.count_if("is_anomaly").alias("anomalies_found")
             )
-            results = forecast.join_series(fc, counts, SERIES, "left").select(
-                *SERIES,
+            results = forecast.join_series(fc, counts, keys, "left").select(
+                *keys,
                 "method",
                 "history_points",
                 "trend_direction",
@@ -338,11 +342,11 @@ def deterministic_run(spark: SparkSession, base: str, horizon: int = HORIZON) ->
             )
             written = write_outputs(
                 spark,
-                "deterministic_run",
+                job,
                 {
-                    "dated_forecasts": forecast.dated_forecast(fc, SERIES),
-                    "anomalies": anom.flagged_anomalies(anomalous, SERIES),
-                    "digest": report.metric_digest(fc, anomalous, SERIES),
+                    "dated_forecasts": forecast.dated_forecast(fc, keys),
+                    "anomalies": anom.flagged_anomalies(anomalous, keys),
+                    "digest": report.metric_digest(fc, anomalous, keys),
                     "results": results,
                 },
             )
@@ -353,6 +357,11 @@ def deterministic_run(spark: SparkSession, base: str, horizon: int = HORIZON) ->
     return written["results"]
 
 
+def deterministic_run(spark: SparkSession, base: str, horizon: int = HORIZON) -> DataFrame:
+    """The unnarrated run over the current figures: see :func:`run_series` for what it writes."""
+    return run_series(_long(spark, base), SERIES, "deterministic_run", horizon)
+
+
 def detection_recall(spark: SparkSession, base: str) -> DataFrame:
     """How many planted anomaly labels of each metric and kind the detector finds.
 
