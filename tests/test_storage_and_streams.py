@@ -147,6 +147,28 @@ def test_float_text_is_python_repr(spark, value):
     assert got == repr(value)
 
 
+def test_stream_follows_orders_that_move(spark):
+    """Invented orders whose later versions change shop or day, delivered in different batch orders."""
+    paid = lambda order, version, shop, day, amount: (order, shop, 7, f"2025-01-{day:02d} 10:00:00", f"2025-02-{version:02d} 00:00:00", amount, 1, "paid")
+    rows = [
+        paid(1, 1, 1, 1, 10.0), paid(2, 1, 1, 1, 20.0), paid(3, 1, 1, 2, 5.0), paid(4, 1, 2, 1, 1.0),
+        paid(1, 2, 2, 1, 10.0), paid(3, 2, 1, 3, 5.0), paid(4, 2, 2, 1, 2.0), paid(2, 3, 3, 9, 20.0), paid(2, 3, 3, 9, 20.0),
+        paid(3, 4, 1, 2, 6.0),
+    ]
+    columns = ["order_id", "shop_id", "customer_id", "ordered_at", "ingested_at", "amount", "units", "status"]
+    times = {c: F.col(c).cast("timestamp_ntz") for c in ("ordered_at", "ingested_at")}
+    for order in (rows, rows[::-1], rows[5:] + rows[:5]):
+        base = tempfile.mkdtemp(prefix="moved-", dir="/tmp")
+        for i in range(0, len(rows), 4):
+            part = spark.createDataFrame(order[i : i + 4], columns).withColumns(times)
+            part.coalesce(1).write.mode("append").parquet(f"{base}/shop_orders.parquet")
+            # Each run goes on where the last one stopped.
+            streamed = jobs.orders_stream_daily_rollup(spark, base, max_files=1)
+        batch = orders.shop_daily_rollup(spark, base)
+        assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+        assert {(r.shop_id, r.date.day) for r in batch.collect()} == {(1, 2), (2, 1), (3, 9)}
+
+
 def test_stream_forecast_refresh_equals_batch(spark, sf001):
     folder = _split_by_time(os.path.join(sf001, "unit_kpis.parquet"), "loaded_at", 3)
     feed_dir = tempfile.mkdtemp(prefix="feedbase-", dir="/tmp")

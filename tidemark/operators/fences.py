@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FENCE_K = 1.5
+# Size of a quantile sketch: with it, ranks are off by about 0.15%.
+SKETCH_K = 2_000
+SHORT = 400
 
 
 def _fences(q) -> list:
@@ -28,25 +31,20 @@ def iqr_fences(resid: DataFrame, series: Sequence[str]) -> DataFrame:
     return out.select(*series, *_fences(F.col("_q")))
 
 
-def sorted_iqr_fences(resid: DataFrame, series: Sequence[str]) -> DataFrame:
-    """The same fences for series of any length, from residuals numbered in value order.
+def approx_iqr_fences(resid: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The same fences from a quantile sketch per series, which needs no sort and little memory.
 
-    The numbering sorts, and a sort spills to disk, so no series has to fit in memory. Each
-    quartile is interpolated between its two neighbours. Series without a non-null residual are
-    left out.
+    Partial sketches are merged, so a series of any length is summed up where its rows lie. A
+    sketch answers with one of the values, a hundredth of the ranks off at most. In a short series
+    neighbours lie further apart than that, so quartiles of up to :data:`SHORT` rows (by position
+    ``t``) are interpolated exactly. Series without a non-null residual are left out.
     """
-    by = Window.partitionBy(*series)
-    place = F.row_number().over(by.orderBy("residual")) - 1
-    placed = resid.where(F.col("residual").isNotNull()).select(
-        *series, "residual", place.alias("_at"), F.count(F.lit(1)).over(by).alias("_n")
+    quartiles = F.array(F.lit(0.25), F.lit(0.75))
+    short = F.percentile(F.when(F.col("t") < SHORT, F.col("residual")), quartiles)
+    long = F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("residual", F.lit(SKETCH_K)), quartiles)
+    q = resid.where(F.col("residual").isNotNull()).groupBy(*series).agg(
+        F.when(F.max("t") < SHORT, short).otherwise(long).alias("_q")
     )
-
-    def quartile(share: float):
-        target = (F.col("_n") - 1) * F.lit(share)
-        weight = F.greatest(F.lit(0.0), 1 - F.abs(F.col("_at") - target))
-        return F.sum(F.when(weight > 0, F.col("residual") * weight))
-
-    q = placed.groupBy(*series).agg(F.array(quartile(0.25), quartile(0.75)).alias("_q"))
     return q.select(*series, *_fences(F.col("_q")))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import anomaly as anom
-from tidemark.operators import fences, forecast, inject, profile, report, series, trend, windows
+from tidemark.operators import backtest, fences, forecast, inject, profile, report, series, trend, windows
 from tidemark.sources.kpis import KPI_VERSION, current_figures, read_unit_kpis
 from tidemark.sources.sinks import write_outputs
 from tidemark.sources.tables import read_table
@@ -146,7 +146,7 @@ def iqr_fences(spark: SparkSession, base: str, window: int = WINDOW) -> DataFram
 
 def approx_residual_fences(spark: SparkSession, base: str, window: int = WINDOW) -> DataFrame:
     resid = windows.detrend(_long(spark, base), SERIES, window)
-    return fences.sorted_iqr_fences(resid, SERIES)
+    return fences.approx_iqr_fences(resid, SERIES)
 
 
 def iqr_flags(spark: SparkSession, base: str, window: int = WINDOW) -> DataFrame:
@@ -241,6 +241,11 @@ def forecast_change(
     return fc.select(*SERIES, "recent_avg", "forecast_avg", "pct_change", "trend_direction")
 
 
+def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """How far six past forecasts of every series were off, each made from earlier values only."""
+    return backtest.rolling_origin(_long(spark, base), SERIES, HORIZON, SEASON, partitioned=True)
+
+
 def forecast_range(spark: SparkSession, base: str) -> DataFrame:
     return forecast.forecast_range(unit_forecast(spark, base), SERIES)
 

@@ -68,14 +68,19 @@ class KeyedStore:
         current = self.read()
         return empty if current is None else current.select(*empty.columns)
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame | None:
-        """Current rows whose values in the columns of ``wanted`` appear there.
-
-        These must be columns that all versions of a row share, as others are left out before the
-        versions are compared.
-        """
+    def versions(self, wanted: DataFrame) -> DataFrame | None:
+        """Every stored version of the rows whose keys appear in ``wanted``; ``None`` before the first merge."""
         rows = self._table(self._compaction()[1])
-        return None if rows is None else self._live(rows.join(wanted.distinct(), wanted.columns, "left_semi"))
+        return None if rows is None else rows.join(wanted.distinct(), wanted.columns, "left_semi")
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame | None:
+        """Current rows whose values in the columns of ``wanted`` appear there."""
+        rows = self.versions(wanted)
+        if rows is None or set(wanted.columns) <= set(self.keys):
+            return None if rows is None else self._live(rows)
+        # Other columns may differ between the versions of a row, so all versions are compared first.
+        versions = self.versions(rows.select(*self.keys))
+        return self._live(versions).join(wanted.distinct(), wanted.columns, "left_semi")
 
     def merge(self, rows: DataFrame, replaced: DataFrame | None = None) -> None:
         """Upsert ``rows``.

@@ -105,21 +105,23 @@ def orders_stream_daily_rollup(
 ) -> DataFrame:
     """Maintain daily shop metrics from the order feed, revising days when late versions arrive.
 
-    Only the days a batch touches are recomputed. (A later version is assumed to keep its order's
-    shop and day, as order versions do.)
+    Only the days a batch touches are recomputed: those of its orders, and those where earlier
+    versions of these orders stood, as a new version may move an order to another shop or day. A
+    day that is left without orders disappears.
     """
     source = f"{base.rstrip('/')}/shop_orders.parquet"
     root = table_dir(spark, "orders_stream_daily_rollup", source)
     orders = KeyedStore(spark, f"{root}/orders", [ORDER_KEY], ORDER_VERSION)
-    daily = KeyedStore(spark, f"{root}/daily", ["shop_id", "date"], "_batch")
+    daily = KeyedStore(spark, f"{root}/daily", ["shop_id", "date"], "_batch", owner=["shop_id", "date"])
     stream = stream_source(spark, source, max_files)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_day", F.to_date("ordered_at"))
-        orders.merge(rows)
-        touched = rows.select("shop_id", "_day").distinct()
+        orders.merge(batch.withColumn("_day", F.to_date("ordered_at")))
+        touched = orders.versions(batch.select(ORDER_KEY)).select("shop_id", "_day").distinct()
         days = daily_rollup(orders.read_matching(touched).drop("_day"), ["shop_id"])
-        daily.merge(days.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        number = F.lit(batch_id).cast("bigint")
+        replaced = touched.select("shop_id", F.col("_day").alias("date"), number.alias("_batch"))
+        daily.merge(days.withColumn("_batch", number), replaced=replaced)
 
     run_to_end(stream, apply, f"{root}/checkpoint", "orders_stream_daily_rollup")
     return daily.read_or(daily_rollup(spark.read.parquet(source).limit(0), ["shop_id"]))
