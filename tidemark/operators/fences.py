@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.numbering import number_rows
+
 FENCE_K = 1.5
 # Size of a quantile sketch: with it, ranks are off by about 0.15%.
 SKETCH_K = 2_000
@@ -48,6 +50,26 @@ def approx_iqr_fences(resid: DataFrame, series: Sequence[str]) -> DataFrame:
     return q.select(*series, *_fences(F.col("_q")))
 
 
+def sorted_iqr_fences(resid: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The exact fences for series of any length, from residuals numbered in value order.
+
+    A long series is sorted by many tasks. Each quartile is interpolated between its two neighbours,
+    so only four rows of a series meet. Series without a non-null residual are left out.
+    """
+    series = list(series)
+    rows = resid.where(F.col("residual").isNotNull()).select(*series, "residual")
+    # Equal residuals are told apart, so that many of them are still spread over tasks.
+    placed = number_rows(rows.withColumn("_tie", F.monotonically_increasing_id()), series, ["residual", "_tie"], "_at", "_n")
+
+    def weight(share: float):
+        return F.greatest(F.lit(0.0), 1 - F.abs(F.col("_at") - (F.col("_n") - 1) * F.lit(share)))
+
+    near = placed.withColumn("_w1", weight(0.25)).withColumn("_w3", weight(0.75)).where("_w1 > 0 or _w3 > 0")
+    quartile = lambda w: F.sum(F.when(F.col(w) > 0, F.col("residual") * F.col(w)))
+    q = near.groupBy(*series).agg(F.array(quartile("_w1"), quartile("_w3")).alias("_q"))
+    return q.select(*series, *_fences(F.col("_q")))
+
+
 def iqr_flags(resid: DataFrame, series: Sequence[str]) -> DataFrame:
     """Add ``lower_fence``, ``upper_fence`` and ``flag_iqr`` (strictly outside; null is false).
 

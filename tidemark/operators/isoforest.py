@@ -41,15 +41,13 @@ def _pick(which: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
 
 
 def isolation_scores(
-    x: np.ndarray, n_trees: int = 200, max_samples: int = 256, seed: int = 42
+    x: np.ndarray, n_trees: int = 200, max_samples: int = 256, seed: int = 42, points: np.ndarray | None = None
 ) -> np.ndarray:
-    """Anomaly scores in (0, 1] of the rows of ``x`` (shape ``(n, features)``), trained on ``x``."""
+    """Anomaly scores in (0, 1] of ``points`` (by default ``x``; shape ``(n, features)``), trained on ``x``."""
     x = np.asarray(x, dtype=np.float64)
     n, n_feat = x.shape
-    if n == 0:
-        return np.zeros(0)
-    if n == 1:
-        return np.ones(1)
+    if n < 2:
+        return np.ones(n if points is None else len(points))
     rng = np.random.default_rng(seed)
     psi = min(max_samples, n)
     depth_limit = int(np.ceil(np.log2(psi)))
@@ -118,7 +116,7 @@ def isolation_scores(
         node = np.where(split_here, 2 * node + 1 + go_right, node)
         active = split_here
 
-    if whole:
+    if whole and points is None:
         # Every row was grown into every tree: its leaf is where growth left it.
         leaf = tree_base + node
         depth_of = np.floor(np.log2(node + 1.0))
@@ -126,27 +124,33 @@ def isolation_scores(
         mean_path = path.mean(axis=0)
         return 2.0 ** (-mean_path / average_path_length(np.array([psi]))[0])
 
-    # Score every row of x in every tree, one level at a time.
-    base = np.broadcast_to(tree_base, (n_trees, n))
-    cols_x = [x[:, f][None, :] for f in range(n_feat)]
-    path = np.zeros((n_trees, n))
-    cur = np.zeros((n_trees, n), dtype=np.int64)
-    open_ = np.ones((n_trees, n), dtype=bool)
     split_feature = np.maximum(feature, 0)
-    for depth in range(depth_limit + 1):
-        idx = base + cur
-        at_leaf = open_ & np.take(is_leaf, idx)
-        if at_leaf.any():
-            size = np.take(leaf_size, idx[at_leaf])
-            path[at_leaf] = depth + average_path_length(size)
-            open_ &= ~at_leaf
-        if not open_.any():
-            break
-        v = _pick(np.take(split_feature, idx), cols_x)
-        right = v > np.take(threshold, idx)
-        cur = np.where(open_, 2 * cur + 1 + right, cur)
-    mean_path = path.mean(axis=0)
-    return 2.0 ** (-mean_path / average_path_length(np.array([psi]))[0])
+
+    def scores(x: np.ndarray) -> np.ndarray:
+        """Send some rows down every tree, one level at a time."""
+        n = len(x)
+        base = np.broadcast_to(tree_base, (n_trees, n))
+        cols_x = [x[:, f][None, :] for f in range(n_feat)]
+        path = np.zeros((n_trees, n))
+        cur = np.zeros((n_trees, n), dtype=np.int64)
+        open_ = np.ones((n_trees, n), dtype=bool)
+        for depth in range(depth_limit + 1):
+            idx = base + cur
+            at_leaf = open_ & np.take(is_leaf, idx)
+            if at_leaf.any():
+                size = np.take(leaf_size, idx[at_leaf])
+                path[at_leaf] = depth + average_path_length(size)
+                open_ &= ~at_leaf
+            if not open_.any():
+                break
+            v = _pick(np.take(split_feature, idx), cols_x)
+            right = v > np.take(threshold, idx)
+            cur = np.where(open_, 2 * cur + 1 + right, cur)
+        return 2.0 ** (-path.mean(axis=0) / average_path_length(np.array([psi]))[0])
+
+    rows = x if points is None else np.asarray(points, dtype=np.float64)
+    step = BATCH_CELLS // n_trees
+    return np.concatenate([scores(rows[i : i + step]) for i in range(0, len(rows), step)] or [np.zeros(0)])
 
 
 def isolation_flags(
@@ -165,6 +169,19 @@ def isolation_flags(
     return scores > cut
 
 
+def isolation_votes(
+    sample: np.ndarray, points: np.ndarray, contamination: float = 0.03, n_trees: int = 200, seed: int = 42
+) -> np.ndarray:
+    """Flags of ``points`` by a forest and a score limit that both come from ``sample``.
+
+    With a whole series as the sample, its points get the flags of :func:`isolation_flags`.
+    """
+    if len(sample) < 2:
+        return np.zeros(len(points), dtype=bool)
+    cut = np.quantile(isolation_scores(sample, n_trees, seed=seed), 1.0 - contamination)
+    return isolation_scores(sample, n_trees, seed=seed, points=points) > cut
+
+
 def isolation_scores_many(
     xs: list[np.ndarray], n_trees: int = 200, max_samples: int = 256, seed: int = 42
 ) -> list[np.ndarray]:

@@ -88,13 +88,14 @@ def rolling_std(
     )
 
 
-def safe_scale(scaled: DataFrame, series: Sequence[str]) -> DataFrame:
+def safe_scale(scaled: DataFrame, series: Sequence[str], overall: Column | None = None) -> DataFrame:
     """Replace a rolling deviation of exactly 0 by the series' residual deviation, or 1.0.
 
-    The series deviation is the sample deviation of all non-null residuals (null under 2). A null
-    rolling deviation stays null.
+    The series deviation is the sample deviation of all non-null residuals (null under 2), unless
+    ``overall`` already holds it. A null rolling deviation stays null.
     """
-    overall = F.stddev_samp("residual").over(Window.partitionBy(*series))
+    if overall is None:
+        overall = F.stddev_samp("residual").over(Window.partitionBy(*series))
     rs = F.col("rolling_std")
     replacement = F.when(overall == 0, F.lit(1.0)).otherwise(overall)
     return scaled.withColumn("scale", F.when(rs == 0, replacement).otherwise(rs))
