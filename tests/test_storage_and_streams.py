@@ -40,6 +40,17 @@ def test_keyed_store_merge_is_idempotent(spark):
     assert got == [(1, 2, "c"), (2, 1, "b"), (3, 5, "new")]
 
 
+def test_a_feed_merged_again_is_not_stored_again(spark):
+    root = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    store = KeyedStore(spark, root, ["k"], "v")
+    feed = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (1, 2, "c")], "k int, v int, x string")
+    more = feed.union(spark.createDataFrame([(2, 2, "d")], "k int, v int, x string"))
+    for rows in (feed, feed, more, more):
+        store.merge(rows, again=True)
+    assert sorted(map(tuple, store.read().collect())) == [(1, 2, "c"), (2, 2, "d")]
+    assert spark.read.parquet(f"{root}/rows").count() == 3
+
+
 def test_keyed_store_replaces_owners_and_compacts(spark):
     store = KeyedStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"), ["u", "k"], "v", owner=["u"])
     columns = "u int, k int, v int"

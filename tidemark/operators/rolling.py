@@ -20,24 +20,27 @@ class OrderStatistics:
         rank = np.empty(len(values), np.int64)
         rank[order] = np.arange(len(values))
         self.ordered = values[order]
-        # Per bit of the ranks, highest first: how many entries before each place have a zero there.
-        self.zeros: list[tuple[int, np.ndarray]] = []
+        # Per bit of the ranks, highest first: how many entries before each place have a zero there, and
+        # the sum of their values.
+        self.zeros: list[tuple[int, np.ndarray, np.ndarray]] = []
         for bit in reversed(range(max(0, len(values) - 1).bit_length())):
             one = (rank >> bit & 1).astype(bool)
-            self.zeros.append((bit, np.append(0, np.cumsum(~one))))
+            sums = np.append(0.0, np.cumsum(np.where(one, 0.0, self.ordered[rank])))
+            self.zeros.append((bit, np.append(0, np.cumsum(~one)), sums))
             rank = np.concatenate([rank[~one], rank[one]])
 
-    def smallest(self, k: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """The ``k``-th smallest (from 0) of each stretch from ``start`` to before ``end``."""
-        rank = np.zeros(len(k), np.int64)
-        for bit, zeros in self.zeros:
+    def smallest(self, k: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k``-th smallest (from 0) of each stretch from ``start`` to before ``end``, and the sum of those below."""
+        rank, below = np.zeros(k.shape, np.int64), np.zeros(k.shape)
+        for bit, zeros, sums in self.zeros:
             first, last = zeros[start], zeros[end]
             upper = k >= last - first
             rank |= upper.astype(np.int64) << bit
+            below += np.where(upper, sums[end] - sums[start], 0.0)
             k = np.where(upper, k - (last - first), k)
             start = np.where(upper, zeros[-1] + start - first, first)
             end = np.where(upper, zeros[-1] + end - last, last)
-        return self.ordered[rank]
+        return self.ordered[rank], below
 
 
 def rolling_medians(values: np.ndarray, window: int) -> np.ndarray:
@@ -53,7 +56,7 @@ def rolling_medians(values: np.ndarray, window: int) -> np.ndarray:
     if len(enough):
         start, end = start[enough], end[enough]
         held = OrderStatistics(values[present])
-        middle = [held.smallest((end - start - odd) // 2, start, end) for odd in (1, 0)]
+        middle = [held.smallest((end - start - odd) // 2, start, end)[0] for odd in (1, 0)]
         out[enough] = 0.5 * middle[0] + 0.5 * middle[1]
     return out
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import anomaly as anom
 from tidemark.operators import backtest, fences, forecast, inject, profile, report, series, trend, windows
+from tidemark.operators import level_shifts as shifts
 from tidemark.sources.kpis import KPI_VERSION, current_figures, read_unit_kpis
 from tidemark.sources.sinks import write_outputs
 from tidemark.sources.tables import read_table
@@ -184,6 +185,11 @@ def flagged_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return anom.flagged_anomalies(unit_scores(spark, base), SERIES)
 
 
+def level_shifts(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of every numeric series that lie apart from what came before, lasting or short."""
+    return shifts.level_shifts(_long(spark, base).where("metric != 'promo_day'"), SERIES)
+
+
 def anomaly_counts(spark: SparkSession, base: str) -> DataFrame:
     return anom.anomaly_counts(unit_scores(spark, base), KEYS)
 

@@ -82,9 +82,12 @@ class KeyedStore:
         versions = self.versions(rows.select(*self.keys))
         return self._live(versions).join(wanted.distinct(), wanted.columns, "left_semi")
 
-    def merge(self, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+    def merge(self, rows: DataFrame, replaced: DataFrame | None = None, again: bool = False) -> None:
         """Upsert ``rows``.
 
+        With ``again``, rows whose key and version are stored already are not stored once more, so
+        that merging a whole feed time after time does not make the table grow.
+
         ``replaced`` (owner columns and the version) names owners whose older rows go even if
         ``rows`` holds nothing of theirs.
         """
@@ -92,7 +95,11 @@ class KeyedStore:
         if replaced is not None:
             marks = replaced.select(*self.owner, self.version_col).distinct().withColumn(_HAS_VALUES, F.lit(False))
             incoming = incoming.unionByName(marks, allowMissingColumns=True)
-        incoming.write.mode("append").parquet(f"{self.root}/{self._compaction()[1]}")
+        folder = self._compaction()[1]
+        if again and (stored := self._table(folder)) is not None:
+            same = [*self.keys, self.version_col]
+            incoming = incoming.join(stored.where(_HAS_VALUES).select(*same), same, "left_anti").select(*incoming.columns)
+        incoming.write.mode("append").parquet(f"{self.root}/{folder}")
 
     def compact(self) -> None:
         """Write the current rows to a new folder, so that later reads skip replaced versions."""
