@@ -41,12 +41,22 @@ def _unescape_role(role: Column) -> Column:
     return F.replace(F.replace(unescape(role), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
 
 
-def _visit(part: Column) -> Column:
-    """What a part leaves in the string, by its kind; an unknown kind counts as text."""
-    visited = F.when(part["kind"] == ATTACHMENTS[0], F.lit(f"<|{ATTACHMENTS[0]}|>"))
-    for kind in ATTACHMENTS[1:]:
-        visited = visited.when(part["kind"] == kind, F.lit(f"<|{kind}|>"))
-    return visited.otherwise(escape(F.coalesce(part["text"], F.lit(""))))
+def _visit(content: Column) -> Column:
+    """What the parts of a turn leave in the string, by their kind; an unknown kind counts as text.
+
+    Neighbouring texts are escaped as one, since a control string may begin in one and end in the next.
+    """
+
+    def step(so_far: Column, part: Column) -> Column:
+        ended = F.concat(so_far["done"], escape(so_far["text"]), F.lit("<|"), part["kind"], F.lit("|>"))
+        held = part["kind"].isin(*ATTACHMENTS)
+        more = F.concat(so_far["text"], F.coalesce(part["text"], F.lit("")))
+        return F.when(held, F.struct(ended.alias("done"), F.lit("").alias("text"))).otherwise(
+            F.struct(so_far["done"].alias("done"), more.alias("text"))
+        )
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(content, start, step, lambda end: F.concat(end["done"], escape(end["text"])))
 
 
 def format_chat(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
@@ -68,7 +78,7 @@ def format_chat(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
     rows = turns.select(
         "conv_id", "turn",
         F.concat(F.lit(START), _escape_role(role), F.lit("\n")).alias("head"),
-        F.array_join(F.transform(content, _visit), "").alias("body"),
+        _visit(content).alias("body"),
         (role == learn_from).alias("learnt"),
         held.alias("held"),
     )

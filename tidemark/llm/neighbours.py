@@ -23,8 +23,8 @@ from tidemark.sources.tables import read_table
 PIVOTS = 256
 # How many of its nearest pivots describe a vector.
 PLACES = 64
-# The part of an index shard that is ranked exactly, and the least number of its vectors.
-RERANK_SHARE, RERANK_LEAST = 0.2, 1_000
+# What is ranked exactly: this part of an index shard, and so many vectors for each neighbour wanted.
+RERANK_SHARE, RERANK_EACH = 0.2, 4
 # Vectors in one shard, and queries sent to all shards at a time: both bound a task's memory.
 SHARD_ROWS, QUERY_BLOCK = 100_000, 20_000
 
@@ -93,7 +93,7 @@ class PermutationIndex:
         for place, pivot in enumerate(near):
             members, closeness = self.files[pivot]
             agreement[members] += np.minimum(closeness, PLACES - place)
-        ranked = max(RERANK_LEAST, int(len(self.ids) * RERANK_SHARE))
+        ranked = RERANK_EACH * self.k + int(len(self.ids) * RERANK_SHARE)
         chosen = np.argpartition(-agreement, ranked)[:ranked] if ranked < len(self.ids) else np.arange(len(self.ids))
         chosen = chosen[self.ids[chosen] != query_id]
         scores = (self.rows[chosen] * query).sum(1)  # row by row, so that equal vectors score alike

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import bound_batches
 from tidemark.sources.tables import read_table
 
-# Rows of each kind (trusted good, unlabelled) that the classifier is fitted on, at most.
+# Rows of each kind (trusted good, unlabelled) that the classifier's weights are fitted on, at most.
 FIT_ROWS = 8_000
 KEEP_FROM = 0.3
 # Pull of the weights towards zero, over the number of rows fitted on.
@@ -70,34 +70,38 @@ def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int, shrink: fl
     return w
 
 
-def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of good texts among the unlabelled, from both groups' scores.
+def score_cuts(good: np.ndarray) -> np.ndarray:
+    """The scores at which the tails of good and of unlabelled texts are compared."""
+    return np.quantile(good, np.linspace(0.01, 0.95, 95))
+
+
+def estimate_prior(good: np.ndarray, above: np.ndarray, unlabelled: int) -> float:
+    """The share of good texts among ``unlabelled`` ones, ``above[i]`` of which score above the ``i``-th cut.
 
     Above any score, the unlabelled texts hold at least the good ones among them, so the ratio of
     the two groups' tails bounds the share from above. The least bound, with room for chance, is it.
     """
-    cuts = np.quantile(good, np.linspace(0.01, 0.95, 95))
-    tail = lambda scores: 1 - np.searchsorted(np.sort(scores), cuts) / len(scores)
-    room = np.sqrt(np.log(20) / 2) * (len(good) ** -0.5 + len(unlabelled) ** -0.5)
-    best = np.argmin((tail(unlabelled) + room) / tail(good))
-    return float(np.clip(tail(unlabelled)[best] / tail(good)[best], 0.01, 0.99))
+    tail_good = 1 - np.searchsorted(np.sort(good), score_cuts(good)) / len(good)
+    tail = above / unlabelled
+    room = np.sqrt(np.log(20) / 2) * (len(good) ** -0.5 + unlabelled**-0.5)
+    best = np.argmin((tail + room) / tail_good)
+    return float(np.clip(tail[best] / tail_good[best], 0.01, 0.99))
 
 
-def fit_pu(good: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    """Fit on feature rows of trusted good and of unlabelled texts."""
+def fit_against_unlabelled(good: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
+    """A plain classifier that takes unlabelled texts as bad; it only serves to rank texts."""
     both = np.concatenate([good, unlabelled])
     mean, scale = both.mean(0), both.std(0) + 1e-3
     p, u = _standard(good, mean, scale), _standard(unlabelled, mean, scale)
+    gradient = lambda w: (p.T @ (_sigmoid(p @ w) - 1) / len(p) + u.T @ _sigmoid(u @ w) / len(u)) / 2
+    return QualityModel(_descend(gradient, p.shape[1], SHRINK / len(both)), mean, scale, 0.5)
 
-    # Half of the rows teach the plain classifier and the other half are ranked by it.
-    half_p, half_u = p[::2], u[::2]
-
-    def against_unlabelled(w: np.ndarray) -> np.ndarray:
-        return (half_p.T @ (_sigmoid(half_p @ w) - 1) / len(half_p) + half_u.T @ _sigmoid(half_u @ w) / len(half_u)) / 2
 
-    shrink = SHRINK / len(both)
-    w = _descend(against_unlabelled, p.shape[1], shrink)
-    prior = estimate_prior(p[len(p) > 1 :: 2] @ w, u[len(u) > 1 :: 2] @ w)
+def fit_pu(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
+    """Fit on feature rows of trusted good and of unlabelled texts, of which ``prior`` are good."""
+    both = np.concatenate([good, unlabelled])
+    mean, scale = both.mean(0), both.std(0) + 1e-3
+    p, u = _standard(good, mean, scale), _standard(unlabelled, mean, scale)
 
     def risk_gradient(w: np.ndarray) -> np.ndarray:
         at_p, at_u = p @ w, u @ w
@@ -106,7 +110,7 @@ def fit_pu(good: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
         of_good = prior * p.T @ (_sigmoid(at_p) - 1) / len(p)
         return of_good + of_bad if bad_risk >= 0 else -of_bad
 
-    return QualityModel(_descend(risk_gradient, p.shape[1], shrink), mean, scale, prior)
+    return QualityModel(_descend(risk_gradient, p.shape[1], SHRINK / len(both)), mean, scale, prior)
 
 
 def _features(texts: pa.Array) -> pa.Array:
@@ -118,12 +122,24 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
+def _counts_above(docs: DataFrame, ranker: QualityModel, cuts: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many texts of ``docs`` score above each cut, and how many there are."""
+    place = F.array_size(F.filter(F.lit(cuts.tolist()), lambda cut: cut <= F.col("score")))
+    counts = docs.select(scorer(ranker)("text").alias("score")).groupBy(place.alias("cuts_below")).count().collect()
+    passed = np.zeros(len(cuts) + 1, int)
+    for r in counts:  # a row for each number of cuts at most
+        passed[r.cuts_below] = r["count"]
+    return passed[::-1].cumsum()[::-1][1:], int(passed.sum())
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel | None:
     """Learn from ``labels`` rows (``doc_id, quality``) outside the held-out fifth.
 
-    A document is trusted as good if all its labels say 1. At most ``fit_rows`` good and
-    ``fit_rows`` unlabelled documents are used, chosen by a hash of their id. Without any of
-    either kind there is nothing to learn, and the result is None.
+    A document is trusted as good if all its labels say 1. The weights are fitted on at most
+    ``fit_rows`` good and ``fit_rows`` unlabelled documents, chosen by a hash of their id; the
+    share of good texts is estimated from the scores of all unlabelled documents. Of rows that share
+    a ``doc_id``, one is used. Without any document of either kind there is nothing to learn, and
+    the result is None.
     """
     bound_batches(docs.sparkSession)
     used = ~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()
@@ -134,17 +150,28 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
     unlabelled = ids.join(labels.select("doc_id"), "doc_id", "left_anti").distinct().orderBy(order).limit(fit_rows)
     chosen = good.select("doc_id", F.lit(True).alias("_good")).union(unlabelled.select("doc_id", F.lit(False)))
     # Both the broadcast ids and the collected features are bounded by fit_rows.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-    rows = rows.select("_good", F.arrow_udf(_features, "array<float>")("text").alias("x")).toArrow()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "_good").agg(F.min("text").alias("text"))
+    rows = rows.select("doc_id", "_good", F.arrow_udf(_features, "array<float>")("text").alias("x")).orderBy("doc_id").toArrow()
     is_good = np.asarray(rows["_good"].to_pylist(), bool)
     if is_good.all() or not is_good.any():
         return None
     x = np.asarray(rows["x"].combine_chunks().flatten()).reshape(len(is_good), -1).astype(float)
-    return fit_pu(x[is_good], x[~is_good])
+    p, u = x[is_good], x[~is_good]
+    # Half of the rows teach a plain classifier; the other good ones and all other unlabelled texts are ranked by it.
+    ranker = fit_against_unlabelled(p[::2], u[::2])
+    ranked = ranker.score(p[len(p) > 1 :: 2])
+    taught = docs.sparkSession.createDataFrame([(i,) for i in rows["doc_id"].filter(pa.array(~is_good)).to_pylist()[::2]], "doc_id bigint")
+    seen = labels.select("doc_id").union(taught) if len(u) > 1 else labels.select("doc_id")
+    rest = docs.where(used).select("doc_id", "text").join(seen, "doc_id", "left_anti")
+    above, size = _counts_above(rest, ranker, score_cuts(ranked))
+    return fit_pu(p, u, estimate_prior(ranked, above, size))
 
 
 def scorer(model: QualityModel | None) -> Callable[[Column | str], Column]:
-    """A column function from text to the probability of good quality (0.5 without a model)."""
+    """A column function from text to the probability of good quality (0.5 without a model).
+
+    Null, empty and blank texts all get the score of a text without words.
+    """
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
