@@ -122,10 +122,10 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def _counts_above(docs: DataFrame, ranker: QualityModel, cuts: np.ndarray) -> tuple[np.ndarray, int]:
-    """How many texts of ``docs`` score above each cut, and how many there are."""
+def _counts_above(scored: DataFrame, cuts: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many rows of ``scored`` have a score above each cut, and how many there are."""
     place = F.array_size(F.filter(F.lit(cuts.tolist()), lambda cut: cut <= F.col("score")))
-    counts = docs.select(scorer(ranker)("text").alias("score")).groupBy(place.alias("cuts_below")).count().collect()
+    counts = scored.groupBy(place.alias("cuts_below")).count().collect()
     passed = np.zeros(len(cuts) + 1, int)
     for r in counts:  # a row for each number of cuts at most
         passed[r.cuts_below] = r["count"]
@@ -162,8 +162,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
     ranked = ranker.score(p[len(p) > 1 :: 2])
     taught = docs.sparkSession.createDataFrame([(i,) for i in rows["doc_id"].filter(pa.array(~is_good)).to_pylist()[::2]], "doc_id bigint")
     seen = labels.select("doc_id").union(taught) if len(u) > 1 else labels.select("doc_id")
-    rest = docs.where(used).select("doc_id", "text").join(seen, "doc_id", "left_anti")
-    above, size = _counts_above(rest, ranker, score_cuts(ranked))
+    # Declared as changeable, so that Spark scores first and joins scores, not whole texts, with the ids.
+    scored = docs.where(used).select("doc_id", scorer(ranker).asNondeterministic()("text").alias("score"))
+    above, size = _counts_above(scored.join(seen, "doc_id", "left_anti"), score_cuts(ranked))
     return fit_pu(p, u, estimate_prior(ranked, above, size))
 
 
