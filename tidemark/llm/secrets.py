@@ -128,7 +128,9 @@ def trigram_postings(docs: DataFrame, trigrams: Sequence[str]) -> DataFrame:
     # Lower-cased in a step of its own: inside the list it would be done once for each trigram.
     lower = docs.select("doc_id", F.lower("text").alias("lower"))
     held = F.array_compact(F.array(*[F.when(F.contains("lower", F.lit(t)), F.lit(t)) for t in trigrams]))
-    return lower.select("doc_id", held.alias("held")).select(F.explode("held").alias("trigram"), "doc_id")
+    # An inner explode would first filter by the size of the list, and so search every text twice.
+    each = lower.select("doc_id", held.alias("held")).select(F.explode_outer("held").alias("trigram"), "doc_id")
+    return each.where("trigram is not null")
 
 
 def candidates(postings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
