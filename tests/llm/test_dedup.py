@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from tests.llm.texts import EMPTY, frame, odd_rows, words
 from tidemark.llm import neardup, repeats
-from tidemark.llm.components import connected_components
+from tidemark.llm.components import _with_least, connected_components
 from tidemark.llm.words import mix, windows
 
 
@@ -124,3 +124,49 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(1000, 1000 + i) for i in range(1, 300)] + [(5, 5)]
     got = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
     assert {r.node: r.component for r in got} == {**{i: 0 for i in range(1, 61)}, **{1000 + i: 1000 for i in range(1, 300)}}
+
+
+def test_links_connect_what_brute_force_connects():
+    rng = np.random.default_rng(11)
+    sets = []
+    for size in (1, 3, 6, 20, 60):
+        base = rng.integers(0, 5000, size).astype(np.uint64)
+        for _ in range(25):  # from equal sets to ones that share a half
+            other = np.where(rng.random(size) < rng.choice([0, 0.05, 0.1, 0.3]), rng.integers(0, 5000, size).astype(np.uint64), base)
+            sets.append(np.unique(other))
+    for percent in (80, 85, 100):
+        root, found = list(range(len(sets))), list(range(len(sets)))
+
+        def join(groups: list[int], x: int, y: int) -> None:
+            low, high = sorted((groups[x], groups[y]))
+            groups[:] = [low if g == high else g for g in groups]
+
+        similar = set()
+        for x in range(len(sets)):
+            for y in range(x):
+                shared = len(np.intersect1d(sets[x], sets[y]))
+                if 100 * shared >= percent * (len(sets[x]) + len(sets[y]) - shared):
+                    similar.add(frozenset((x, y)))
+                    join(root, x, y)
+        links = neardup.link_sets(np.arange(len(sets)), sets, percent)
+        assert {frozenset(link) for link in links} <= similar
+        for link in links:
+            join(found, *link)
+        assert found == root
+
+
+def test_texts_of_one_template_take_few_comparisons(monkeypatch):
+    compared = []
+    intersect = np.intersect1d
+    monkeypatch.setattr(neardup.np, "intersect1d", lambda *a, **b: compared.append(1) or intersect(*a, **b))
+    sets = [neardup.shingles(f"thank you for your order {n} it will leave our house today") for n in range(2000)]
+    assert neardup.link_sets(np.arange(2000), sets, 80) == [] and not compared
+    near = [np.unique(np.append(np.arange(100, dtype=np.uint64), np.uint64(1000 + n))) for n in range(2000)]
+    assert len(neardup.link_sets(np.arange(2000), near, 80)) == 1999 and len(compared) < 4000
+
+
+def test_hubs_and_other_nodes_find_their_least_neighbour(spark):
+    links = spark.createDataFrame([(1, n) for n in range(2, 20_002)] + [(n, n + 1) for n in range(30_000, 50_000, 2)], "a bigint, b bigint")
+    told = _with_least(links, 30_000)
+    assert told.where("a = 1").select("_least").distinct().collect() == [(2,)]
+    assert told.where("a > 1 and _least = a + 1").count() == 10_000

@@ -97,29 +97,53 @@ def _keys(signatures: pa.Array) -> pa.Array:
     return pa.array(list(posting_keys(signed)), pa.list_(pa.int64()))
 
 
-def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int, values: int) -> list[tuple[int, int]]:
+def _shared_prefixes(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Groups of places in ``sets``; any two sets as similar as ``percent`` are in one together.
+
+    With all shingles in one order, the rarest first, two such sets have one in common among the few
+    that each could lack in the other and one more.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, shingle, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rarest_first = np.lexsort((shingle, uses[shingle], owner))
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    first = rarest_first[place <= np.repeat(sizes - -(-percent * sizes // 100), sizes)]
+    first = first[uses[shingle[first]] > 1]
+    first = first[np.argsort(shingle[first], kind="stable")]
+    return [g for g in np.split(owner[first], np.flatnonzero(np.diff(shingle[first])) + 1) if len(g) > 1]
+
+
+def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between similar sets: not all, but enough to connect all that are connected.
 
-    Sets that are connected already are not compared again, so a group of near copies takes few
-    comparisons. Signatures that differ in over half of their values rule a pair out.
+    Only sets that share one of their rarest shingles are compared, and no two that are connected
+    already, so neither many near copies nor many texts of one template take many comparisons.
     """
     links = []
     sizes = np.array([len(s) for s in sets])
-    signed = np.stack([signature(s, values) for s in sets])
     group = np.arange(len(sets))
-    for x in range(len(sets) - 1):
-        small, large = np.minimum(sizes[x + 1 :], sizes[x]), np.maximum(sizes[x + 1 :], sizes[x])
-        rest = x + 1 + np.flatnonzero((group[x + 1 :] != group[x]) & (100 * small >= percent * large))
-        for y in rest[(signed[rest] != signed[x]).sum(1) * 2 <= values]:
-            if group[y] != group[x]:
+    members = {i: [i] for i in range(len(sets))}
+    unlike: set[tuple[int, int]] = set()
+    for together in _shared_prefixes(sets, percent) if len(sets) > 1 else []:
+        while len(together) > 1 and (group[together] != group[together[0]]).any():
+            x, together = together[0], together[1:]
+            small, large = np.minimum(sizes[together], sizes[x]), np.maximum(sizes[together], sizes[x])
+            for y in together[(group[together] != group[x]) & (100 * small >= percent * large)].tolist():
+                if group[y] == group[x] or (x, y) in unlike:
+                    continue
                 shared = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-                if 100 * shared >= percent * (sizes[x] + sizes[y] - shared):
-                    links.append((int(ids[x]), int(ids[y])))
-                    group[group == group[y]] = group[x]
+                if 100 * shared < percent * (sizes[x] + sizes[y] - shared):
+                    unlike.add((x, y))
+                    continue
+                links.append((int(ids[x]), int(ids[y])))
+                into, gone = sorted((int(group[x]), int(group[y])), key=lambda g: -len(members[g]))
+                group[members[gone]] = into
+                members[into] += members.pop(gone)
     return links
 
 
-def _confirmed_links(docs: DataFrame, classes: DataFrame, percent: int, values: int) -> DataFrame:
+def _confirmed_links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Links within candidate classes (``node, class, n_shingles``), confirmed on full shingle sets.
 
     A class is cut into blocks by its number of shingles, and each task compares two blocks, so
@@ -128,11 +152,12 @@ def _confirmed_links(docs: DataFrame, classes: DataFrame, percent: int, values:
     blocks = classes.groupBy("class").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     members = classes.join(blocks, "class").select("node", "class", own.alias("own"), F.sequence(F.lit(0), F.col("blocks") - 1).alias("other"))
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(members.hint("shuffle_hash"), "node")
+    # Of repeated rows one is enough; the join has already brought them together.
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(members.hint("shuffle_hash"), "node").dropDuplicates(["node", "text"])
     paired = texts.select("node", "text", "class", "own", F.explode("other").alias("other"))
 
     def compare(table: pa.Table) -> pa.Table:
-        found = link_sets(table["node"].to_numpy(), [shingles(t.as_py()) for t in table["text"]], percent, values)
+        found = link_sets(table["node"].to_numpy(), [shingles(t.as_py()) for t in table["text"]], percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     pair = ("class", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
@@ -156,13 +181,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         filled.groupBy("digest").agg(F.min("doc_id").alias("node"), F.min("signature").alias("signature"), F.min("n_shingles").alias("n_shingles")),
         "distinct-sets",
     )
-    posted = sets.select("node", F.explode(F.arrow_udf(_keys, "array<bigint>")("signature")).alias("key"))
+    # Different sets share at most n of n + 1 shingles, so small sets are linked with equal ones only.
+    postable = sets.where(F.col("n_shingles") * (100 - percent) >= percent)
+    posted = postable.select("node", F.explode(F.arrow_udf(_keys, "array<bigint>")("signature")).alias("key"))
     hubs = posted.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     shared = posted.join(hubs, "key").where("node > hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     near = connected_components(shared)
     classes = near.union(near.select("component", "component").distinct()).toDF("node", "class")
     sized = stored(classes.join(sets.groupBy("node").agg(F.sum("n_shingles").alias("n_shingles")), "node"), "candidate-classes")
-    links = _confirmed_links(docs, sized, percent, values)
+    links = _confirmed_links(docs, sized, percent)
     # A document of several rows joins the sets of all of them.
     of_set = filled.join(sets.select("digest", "node"), "digest").select("doc_id", "node")
     rows = of_set.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z")
