@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 
 from tests.llm.texts import EMPTY, frame, odd_rows, words
-from tidemark.llm import neardup, repeats
+from tidemark.llm import components, neardup, repeats
 from tidemark.llm.components import _with_least, connected_components
+from tidemark.llm.stored import stored
 from tidemark.llm.words import mix, windows
 
 
@@ -126,6 +127,27 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     assert {r.node: r.component for r in got} == {**{i: 0 for i in range(1, 61)}, **{1000 + i: 1000 for i in range(1, 300)}}
 
 
+def test_components_that_no_task_holds_whole(spark):
+    # Single links far apart in the shuffle: no task can tie a chain, so rounds must.
+    links = [(i, i + 1) for i in range(200)] + [(1000, 1000 + i) for i in range(1, 300)] + [(i, 1000) for i in (2000, 2001)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = {**{i: 0 for i in range(1, 201)}, **{1000 + i: 1000 for i in range(1, 300)}, 2000: 1000, 2001: 1000}
+    assert len(got) == len(want) and {r.node: r.component for r in got} == want
+
+
+def test_few_links_are_tied_without_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(name) or stored(df, name))
+    chain = spark.createDataFrame([(i, i + 1) for i in range(500)], "a bigint, b bigint")
+    assert {(r.node, r.component) for r in connected_components(chain).collect()} == {(i, 0) for i in range(1, 501)}
+    assert len(written) == 1
+    assert connected_components(chain.where("a < 0")).count() == 0
+
+
 def test_links_connect_what_brute_force_connects():
     rng = np.random.default_rng(11)
     sets = []
