@@ -60,6 +60,12 @@ def _standard(x: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
     return np.column_stack([np.clip((x - mean) / scale, -4, 4), np.ones(len(x))])
 
 
+def _spread(good: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and scale of each feature over all rows."""
+    both = np.concatenate([good, unlabelled])
+    return both.mean(0), both.std(0) + 1e-3
+
+
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int, shrink: float, steps: int = 400) -> np.ndarray:
     """Adam from zero weights."""
     w, m, v = np.zeros(size), np.zeros(size), np.zeros(size)
@@ -90,17 +96,15 @@ def estimate_prior(good: np.ndarray, above: np.ndarray, unlabelled: int) -> floa
 
 def fit_against_unlabelled(good: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     """A plain classifier that takes unlabelled texts as bad; it only serves to rank texts."""
-    both = np.concatenate([good, unlabelled])
-    mean, scale = both.mean(0), both.std(0) + 1e-3
+    mean, scale = _spread(good, unlabelled)
     p, u = _standard(good, mean, scale), _standard(unlabelled, mean, scale)
     gradient = lambda w: (p.T @ (_sigmoid(p @ w) - 1) / len(p) + u.T @ _sigmoid(u @ w) / len(u)) / 2
-    return QualityModel(_descend(gradient, p.shape[1], SHRINK / len(both)), mean, scale, 0.5)
+    return QualityModel(_descend(gradient, p.shape[1], SHRINK / (len(good) + len(unlabelled))), mean, scale, 0.5)
 
 
 def fit_pu(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
     """Fit on feature rows of trusted good and of unlabelled texts, of which ``prior`` are good."""
-    both = np.concatenate([good, unlabelled])
-    mean, scale = both.mean(0), both.std(0) + 1e-3
+    mean, scale = _spread(good, unlabelled)
     p, u = _standard(good, mean, scale), _standard(unlabelled, mean, scale)
 
     def risk_gradient(w: np.ndarray) -> np.ndarray:
@@ -110,7 +114,7 @@ def fit_pu(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityMod
         of_good = prior * p.T @ (_sigmoid(at_p) - 1) / len(p)
         return of_good + of_bad if bad_risk >= 0 else -of_bad
 
-    return QualityModel(_descend(risk_gradient, p.shape[1], SHRINK / len(both)), mean, scale, prior)
+    return QualityModel(_descend(risk_gradient, p.shape[1], SHRINK / (len(good) + len(unlabelled))), mean, scale, prior)
 
 
 def _features(texts: pa.Array) -> pa.Array:
@@ -155,8 +159,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
     is_good = np.asarray(rows["_good"].to_pylist(), bool)
     if is_good.all() or not is_good.any():
         return None
-    x = np.asarray(rows["x"].combine_chunks().flatten()).reshape(len(is_good), -1).astype(float)
-    p, u = x[is_good], x[~is_good]
+    x = np.asarray(rows["x"].combine_chunks().flatten()).reshape(len(is_good), -1)
+    p, u = x[is_good].astype(float), x[~is_good].astype(float)
     # Half of the rows teach a plain classifier; the other good ones and all other unlabelled texts are ranked by it.
     ranker = fit_against_unlabelled(p[::2], u[::2])
     ranked = ranker.score(p[len(p) > 1 :: 2])
