@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import long_series
 from tidemark.operators.anomaly import detect_anomalies
-from tidemark.operators.isoforest import isolation_flags, isolation_votes
+from tidemark.operators.isoforest import isolation_flags, isolation_flags_many, isolation_scores, isolation_votes
 from tidemark.operators.numbering import number_rows
 from tidemark.plans import orders
 from tidemark.sources.tables import read_table
@@ -59,3 +59,20 @@ def test_unusual_orders_do_not_depend_on_storage(spark, sf001, tmp_path):
     feed = read_table(spark, sf001, "shop_orders")
     feed.orderBy(F.xxhash64("order_id")).repartition(5).write.parquet(str(tmp_path / "shop_orders.parquet"))
     assert sorted(map(tuple, orders.unusual_orders(spark, str(tmp_path)).collect())) == found
+
+
+def test_forest_finds_the_same_path_by_ranks_as_down_the_trees():
+    rng = np.random.default_rng(5)
+    for n, digits in ((2, 0), (90, 0), (256, 3), (700, 0), (900, 3)):
+        x = np.round(rng.normal(0, 5, (n, 2)), digits)
+        np.testing.assert_allclose(isolation_scores(x), isolation_scores(x, points=x), rtol=1e-12)
+    level = np.column_stack([np.full(300, 7.0), np.zeros(300)])
+    assert len(set(isolation_scores(level))) == 1 and not isolation_flags(level).any()
+
+
+def test_equally_long_series_draw_random_numbers_once(monkeypatch):
+    drawn, generator = [], np.random.default_rng
+    xs = [generator(i).normal(0, 1, (777, 2)) for i in range(4)]
+    monkeypatch.setattr(np.random, "default_rng", lambda seed: drawn.append(seed) or generator(seed))
+    flags = isolation_flags_many(xs)
+    assert len(drawn) == 1 and all((f == isolation_flags(x)).all() for f, x in zip(flags, xs))
