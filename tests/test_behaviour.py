@@ -232,3 +232,20 @@ def test_adding_a_constant_shifts_the_forecast(spark):
     assert np.array(b["forecast_values"]) - np.array(a["forecast_values"]) == pytest.approx(
         [1000.0] * 14, abs=1e-3
     )
+
+
+def test_smoothing_of_unequal_series_together_matches_the_plain_recursion():
+    from tidemark.operators.holtwinters import _concentrated, _concentrated_fast, _params, fit_holt_winters, fit_holt_winters_many
+
+    rng = np.random.default_rng(8)
+    for m in (2, 7, 12):
+        lengths = np.array([90, 61, 2 * m + 1])
+        y = rng.normal(size=(3, 90)) + np.sin(np.arange(90) * 2 * np.pi / m)
+        params = _params(rng.random((3 * 20, 3))).reshape(3, 20, 3)
+        sse, x = _concentrated_fast(y, m, params, lengths)
+        plain_sse, plain_x = _concentrated(y, np.arange(90) < lengths[:, None], m, params)
+        np.testing.assert_allclose(sse, plain_sse, rtol=1e-5, atol=1e-6)
+        np.testing.assert_allclose(x[:2], plain_x[:2], rtol=1e-3, atol=1e-4)
+    series = [y[0], y[1][:61], y[2][:70]]
+    for alone, together in zip(series, fit_holt_winters_many(series, 12, 5)):
+        assert together["forecast"] == pytest.approx(fit_holt_winters(alone, 12, 5)["forecast"], rel=1e-6)
