@@ -41,3 +41,10 @@ def test_series_filters_reach_the_scan(spark, sf001):
     df = units.to_series(spark, sf001).where(F.col("unit_id") == 1)
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(unit_id), EqualTo(unit_id,1)]" in plan
+
+
+def test_detector_passes_values_alone_to_python(spark, sf001):
+    plan = units.detect_anomalies(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert _count(r"MapInPandas", plan) == 0 and _count(r"ArrowEvalPython \[score\(_rows#\d+\.value\)", plan) == 1
+    # The one window numbers the days; no detector evaluates frames row by row.
+    assert _count(r"Window \[", plan) == 1

@@ -9,8 +9,8 @@ computes, for every series in parallel:
   recent and forecast means and a trend label,
 * anomalies chosen by a 2-of-3 vote of a rolling z-score, Tukey fences and an isolation forest.
 
-All operators take and return DataFrames; only the two model kernels (Holt-Winters fitting and
-isolation forest scoring) run in Python, through grouped ``applyInPandas`` over one series each.
+All operators take and return DataFrames; only the models and detectors of whole series (such as
+Holt-Winters fitting and anomaly scoring) run in Python, on Arrow batches with a row for each series.
 """
 
 __version__ = "0.1.0"
