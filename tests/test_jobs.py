@@ -90,6 +90,14 @@ def test_approximate_customers_stay_within_bounds(spark, sf001):
             assert r["active_customers_approx"] == 0
 
 
+def test_sketches_of_few_customers_are_small(spark):
+    customers = spark.range(100_020).selectExpr("IF(id < 20, 1, 2) AS shop_id", "id % 50000 AS customer_id")
+    sketch = orders.customer_sketch(F.col("customer_id"), 0.01)
+    few, many = customers.groupBy("shop_id").agg(sketch.alias("s")).selectExpr("length(s)", "hll_sketch_estimate(s)", "shop_id").orderBy("shop_id").collect()
+    assert few[0] < 500 and few[1] == 20
+    assert abs(many[1] - 50_000) < 2_500
+
+
 def test_approximate_fences_stay_within_quantile_bounds(spark, sf001):
     resid = duckdb_frame(sf001, units.DETREND_SQL)
     approx = units.approx_residual_fences(spark, sf001).toPandas()
