@@ -11,9 +11,6 @@ import numpy as np
 
 from tidemark.operators.windows import check_window, min_count
 
-# Frames of up to so many values are sorted one by one, which is faster than the index of order statistics.
-SORTED_FRAME = 32
-
 
 class OrderStatistics:
     """The ``k``-th smallest of any stretch of some numbers (a wavelet matrix over their ranks)."""
@@ -56,12 +53,7 @@ def rolling_medians(values: np.ndarray, window: int) -> np.ndarray:
     end = before[np.minimum(t + (window - 1) // 2 + 1, len(values))]
     out = np.full(len(values), np.nan)
     enough = np.flatnonzero(end - start >= min_count(window))
-    if len(enough) and window <= SORTED_FRAME:
-        edges = [np.full(width, np.nan) for width in (window // 2, (window - 1) // 2)]
-        frames = np.sort(np.lib.stride_tricks.sliding_window_view(np.concatenate([edges[0], values, edges[1]]), window)[enough])
-        held, each = (end - start)[enough], np.arange(len(enough))
-        out[enough] = 0.5 * frames[each, (held - 1) // 2] + 0.5 * frames[each, held // 2]
-    elif len(enough):
+    if len(enough):
         start, end = start[enough], end[enough]
         held = OrderStatistics(values[present])
         middle = [held.smallest((end - start - odd) // 2, start, end)[0] for odd in (1, 0)]
