@@ -181,12 +181,24 @@ def test_texts_of_one_template_take_few_comparisons(monkeypatch):
     compared = []
     intersect = np.intersect1d
     monkeypatch.setattr(neardup.np, "intersect1d", lambda *a, **b: compared.append(1) or intersect(*a, **b))
+    in_common = neardup._in_common
+    monkeypatch.setattr(neardup, "_in_common", lambda x, others, *a: compared.extend(others) or in_common(x, others, *a))
     sets = [neardup.shingles(f"thank you for your order {n} it will leave our house today") for n in range(2000)]
     assert neardup.link_sets(np.arange(2000), sets, 80) == [] and not compared
     near = [np.unique(np.append(np.arange(100, dtype=np.uint64), np.uint64(1000 + n))) for n in range(2000)]
     assert len(neardup.link_sets(np.arange(2000), near, 80)) == 1999 and len(compared) < 4000
 
 
+def test_a_set_is_compared_once_with_all_others_together(monkeypatch):
+    calls = []
+    in_common = neardup._in_common
+    monkeypatch.setattr(neardup, "_in_common", lambda x, others, *a: calls.append((x, len(others))) or in_common(x, others, *a))
+    rng = np.random.default_rng(2)
+    sets = [np.unique(np.append(np.arange(60), rng.choice(np.arange(100, 500), 25))).astype(np.uint64) for _ in range(300)]
+    assert neardup.link_sets(np.arange(300), sets, 85) == []
+    assert sum(n for _, n in calls) > 10_000 and len({x for x, _ in calls}) == len(calls)
+
+
 def test_hubs_and_other_nodes_find_their_least_neighbour(spark):
     links = spark.createDataFrame([(1, n) for n in range(2, 20_002)] + [(n, n + 1) for n in range(30_000, 50_000, 2)], "a bigint, b bigint")
     told = _with_least(links, 30_000)
