@@ -36,6 +36,14 @@ def test_cuts_are_the_cheapest():
         assert level_shifts.cheapest_cuts(np.array(x), 5.0) == list(best(0)[2]), x
 
 
+def test_few_stretches_of_a_steady_series_are_measured(monkeypatch):
+    measured = []
+    smallest = level_shifts.OrderStatistics.smallest
+    monkeypatch.setattr(level_shifts.OrderStatistics, "smallest", lambda self, k, *a: measured.append(k.size) or smallest(self, k, *a))
+    assert level_shifts.cheapest_cuts(np.random.default_rng(1).normal(0, 1, 1000), 5.0) == []
+    assert sum(measured) < 100_000  # of half a million
+
+
 def test_only_stretches_are_shifts(spark):
     day = lambda i: START + datetime.timedelta(i)
     flat = [0.0] * 60

@@ -41,28 +41,43 @@ def without_weekdays(values: np.ndarray, days: np.ndarray) -> np.ndarray:
 def cheapest_cuts(x: np.ndarray, price: float) -> list[int]:
     """Where stretches begin (after the first) if distances from their medians, plus ``price`` each, are least.
 
-    Of equal totals the one with fewer stretches wins, then the one with the earlier cut. Time grows
-    with the square of the length.
+    Of equal totals the one with fewer stretches wins, then the one with the earlier cut. A stretch is
+    never closer to its median than its two parts are to theirs, so most starts are seen to be too
+    dear for a block of ends from two sums, and only the others have their distances computed.
     """
     n = len(x)
     held, sums = OrderStatistics(x), np.append(0.0, np.cumsum(x))
+
+    def away(start: np.ndarray | int, end: np.ndarray | int) -> np.ndarray:
+        """Summed distances of stretches, none of them empty, from their medians."""
+        start, end = np.broadcast_arrays(start, end)
+        middle, below = held.smallest((end - start) // 2, start, end)
+        return sums[end] - sums[start] - 2 * below - np.where((end - start) % 2, middle, 0)
+
     best, pieces, cuts = np.full(n + 1, np.inf), np.zeros(n + 1, int), [()] * (n + 1)
     best[0] = 0.0
     for low in range(LEAST_POINTS, n + 1, ENDS):
         ends = np.arange(low, min(low + ENDS, n + 1))
-        start, end = np.broadcast_arrays(np.arange(ends[-1])[None, :], ends[:, None])
-        start = np.minimum(start, end - 1)
-        half = (end - start) // 2
-        middle, below = held.smallest(half, start, end)
-        away = sums[end] - sums[start] - 2 * below - np.where((end - start) % 2, middle, 0)
-        for j, distances in zip(ends, away):
-            total = best[: j - LEAST_POINTS + 1] + distances[: j - LEAST_POINTS + 1] + price
+        possible = np.arange(ends[-1] - LEAST_POINTS + 1) <= ends[:, None] - LEAST_POINTS
+        # Starts before the seam lie before all these ends, and their own totals are known.
+        seam, early = low - 1, np.arange(low - LEAST_POINTS + 1)
+        to_seam = best[early] + away(early, seam)
+        likely = early[np.argmin(to_seam)]
+        enough = best[likely] + away(likely, ends)
+        enough += 10 * EQUAL * (1 + price + enough)
+        possible[:, early] = to_seam + away(seam, ends)[:, None] <= enough[:, None]
+        row, start = np.nonzero(possible)
+        distances = away(start, ends[row])
+        bounds = np.searchsorted(row, np.arange(len(ends) + 1))
+        for j, a, b in zip(ends, bounds, bounds[1:]):
+            total = best[start[a:b]] + distances[a:b] + price
             least = total.min()
             if not np.isfinite(least):
                 continue
-            equal = np.flatnonzero(total <= least + EQUAL * max(1.0, least))
-            i = min(equal, key=lambda i: (pieces[i], (*cuts[i], i))) if len(equal) > 1 else equal[0]
-            best[j], pieces[j], cuts[j] = total[i], pieces[i] + 1, (*cuts[i], int(i)) if i else ()
+            equal = a + (total <= least + EQUAL * max(1.0, least)).nonzero()[0]
+            at = min(equal, key=lambda p: (pieces[start[p]], (*cuts[start[p]], start[p]))) if len(equal) > 1 else equal[0]
+            i = start[at]
+            best[j], pieces[j], cuts[j] = total[at - a], pieces[i] + 1, (*cuts[i], int(i)) if i else ()
     return list(cuts[n])
 
 
