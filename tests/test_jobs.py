@@ -224,6 +224,11 @@ def test_detection_recall_matches_a_join(spark, sf001):
         assert r.flagged == int(scored[(scored.metric == r.metric)].is_anomaly.sum())
 
 
+def test_detection_recall_scores_series_once(spark, sf001):
+    plan = units.detection_recall(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_kpi_tiles_text(spark, sf001):
     tiles = units.kpi_tiles(spark, sf001).toPandas()
     for r in tiles.itertuples():
